@@ -22,6 +22,21 @@ BASICS_COLLECTIONS = ["BASICS"]
 UNKNOWN_COLLECTIONS = ["unknown"]
 
 
+# Money is summed as a decimal, so a total does not depend on the order in
+# which tasks add up the lines; it is turned back into a double at the end.
+MONEY = "decimal(38,10)"
+
+
+def money(c: str | Column) -> Column:
+    """An amount as an exact decimal for summing."""
+    return col_of(c).cast(MONEY)
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Order-independent sum of amounts, returned as a double."""
+    return F.sum(money(c)).cast("double")
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

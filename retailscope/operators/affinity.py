@@ -55,7 +55,8 @@ def product_seasons(clean_products: DataFrame) -> DataFrame:
 
 def lines_with_products(lines: DataFrame, seasons: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Every line with the five product attributes; unknown products keep nulls."""
-    return join_dimension(lines, seasons, "ProductID", "left", max_broadcast_rows)
+    joined = join_dimension(lines, seasons, "ProductID", "left", max_broadcast_rows)
+    return joined.select(*lines.columns, *PROFILE)
 
 
 def product_quantities(purchases: DataFrame) -> DataFrame:

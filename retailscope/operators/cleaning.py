@@ -82,9 +82,8 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Raw lines that cleaning drops, unchanged, with the reason they were dropped."""
-    norm = normalize_lines(raw)
-    disc = F.coalesce(norm["Discount"], F.lit(0.0))
-    price = norm["ProductPrice"]
+    disc = F.coalesce(nan_to_null("Discount"), F.lit(0.0))
+    price = nan_to_null("ProductPrice")
     reason = F.when(disc < 0, F.lit("negative_discount")).when(
         F.col("CustomerID").isNotNull() & (price.isNull() | (price < 0)),
         F.lit("bad_price"),
@@ -110,10 +109,10 @@ QUALITY_RULES = [
 def transaction_quality_report(raw: DataFrame) -> DataFrame:
     """How many raw lines each cleaning rule touched, in one pass over the lines."""
     norm = normalize_lines(raw)
-    disc_missing = norm["Discount"].isNull()
-    kept = F.coalesce(norm["Discount"], F.lit(0.0)) >= 0
+    disc_missing = F.col("Discount").isNull()
+    kept = F.coalesce(F.col("Discount"), F.lit(0.0)) >= 0
     registered = kept & F.col("CustomerID").isNotNull()
-    price_ok = norm["ProductPrice"].isNotNull() & (norm["ProductPrice"] >= 0)
+    price_ok = F.col("ProductPrice").isNotNull() & (F.col("ProductPrice") >= 0)
     counts = norm.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(disc_missing).alias("discount_filled"),

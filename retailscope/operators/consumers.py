@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT, Params
+from retailscope.functions.expressions import money
 from retailscope.operators.cleaning import CLEAN_VIEWS
 from retailscope.operators.sqltext import View, with_views
 
@@ -28,13 +29,14 @@ def basket_partials(purchases: DataFrame) -> DataFrame:
     """One row per customer, purchase time and basket, with line count and sums.
 
     Columns: CustomerID, TransactionDate, TransactionID, lines, price, quantity,
-    discount, discounted_lines. Sums over these rows equal sums over the lines.
+    discount, discounted_lines. Sums over these rows equal sums over the lines;
+    price and discount are exact decimals.
     """
     return purchases.groupBy("CustomerID", "TransactionDate", "TransactionID").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum("ProductPrice").alias("price"),
+        F.sum(money("ProductPrice")).alias("price"),
         F.sum("Quantity").alias("quantity"),
-        F.sum("Discount").alias("discount"),
+        F.sum(money("Discount")).alias("discount"),
         F.count_if(F.col("Discount") != 0).alias("discounted_lines"),
     )
 
@@ -51,7 +53,7 @@ def merge_basket_partials(partials: DataFrame) -> DataFrame:
 
 
 def yearly_totals(partials: DataFrame) -> DataFrame:
-    """Purchase amount and units per customer and calendar year with a purchase."""
+    """Purchase amount (exact decimal) and units per customer and calendar year with a purchase."""
     return partials.groupBy("CustomerID", F.year("TransactionDate").alias("year")).agg(
         F.sum("price").alias("yearly_price"),
         F.sum("quantity").alias("yearly_quantity"),
@@ -61,7 +63,7 @@ def yearly_totals(partials: DataFrame) -> DataFrame:
 def yearly_means(yearly: DataFrame) -> DataFrame:
     """Mean yearly amount and units over the years in which the customer bought."""
     return yearly.groupBy("CustomerID").agg(
-        F.avg("yearly_price").alias("ProductPrice_yearly_mean"),
+        F.avg("yearly_price").cast("double").alias("ProductPrice_yearly_mean"),
         F.avg(F.col("yearly_quantity").cast("double")).alias("Quantity_yearly_mean"),
     )
 
@@ -88,7 +90,9 @@ def consumer_transactions(purchases: DataFrame, consumers: DataFrame) -> DataFra
     customer partition of the line side, and the consumer side, one row per
     customer, is broadcast when its measured size allows.
     """
-    return purchases.join(consumers.select("CustomerID"), "CustomerID", "left_semi")
+    return purchases.join(consumers.select("CustomerID"), "CustomerID", "left_semi").select(
+        purchases.columns
+    )
 
 
 # Reference SQL (DuckDB).
@@ -100,7 +104,8 @@ YEARLY_TOTALS_VIEW: View = (
     "yearly_totals",
     """
 SELECT CustomerID, CAST(year(TransactionDate) AS INTEGER) AS year,
-       sum(ProductPrice) AS yearly_price, CAST(sum(Quantity) AS BIGINT) AS yearly_quantity
+       sum(CAST(ProductPrice AS DECIMAL(38, 10))) AS yearly_price,
+       CAST(sum(Quantity) AS BIGINT) AS yearly_quantity
 FROM purchases GROUP BY 1, 2
 """,
 )
@@ -133,7 +138,13 @@ CONSUMER_VIEWS = CLEAN_VIEWS + [
 ]
 
 PURCHASES_ONLY_SQL = with_views(CONSUMER_VIEWS, "SELECT * FROM purchases")
-YEARLY_TOTALS_SQL = with_views(CONSUMER_VIEWS, "SELECT * FROM yearly_totals")
+YEARLY_TOTALS_SQL = with_views(
+    CONSUMER_VIEWS,
+    """
+SELECT CustomerID, year, CAST(yearly_price AS DOUBLE) AS yearly_price, yearly_quantity
+FROM yearly_totals
+""",
+)
 YEARLY_MEANS_SQL = with_views(CONSUMER_VIEWS, "SELECT * FROM yearly_means")
 CONSUMER_IDS_SQL = with_views(CONSUMER_VIEWS, "SELECT * FROM consumer_ids")
 BUSINESS_BUYERS_SQL = with_views(

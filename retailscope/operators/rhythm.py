@@ -107,9 +107,10 @@ def rhythm_stats(times: DataFrame) -> DataFrame:
 def spend_totals(partials: DataFrame) -> DataFrame:
     """Per customer: revenue, lines, discounts and distinct baskets."""
     return partials.groupBy("CustomerID").agg(
-        F.sum("price").alias("total_price"),
+        F.sum("price").cast("double").alias("total_price"),
+        (F.sum("price") / F.sum("lines")).cast("double").alias("price_per_transaction"),
         F.sum("lines").alias("number_transactions"),
-        F.sum("discount").alias("total_discount"),
+        F.sum("discount").cast("double").alias("total_discount"),
         F.sum("discounted_lines").cast("long").alias("number_discounts"),
         F.count_distinct("TransactionID").alias("unique_transactions"),
     )
@@ -283,11 +284,13 @@ CONSUMER_STATS_VIEW = (
     "consumer_stats",
     """
 SELECT CustomerID,
-       sum(ProductPrice) AS total_price, avg(ProductPrice) AS price_per_transaction,
+       CAST(sum(CAST(ProductPrice AS DECIMAL(38, 10))) AS DOUBLE) AS total_price,
+       CAST(sum(CAST(ProductPrice AS DECIMAL(38, 10))) AS DOUBLE) / count(*)
+         AS price_per_transaction,
        count(*) AS number_transactions,
        count(DISTINCT TransactionDate) AS number_of_days,
        count(DISTINCT TransactionID) AS unique_transactions,
-       sum(Discount) AS total_discount,
+       CAST(sum(CAST(Discount AS DECIMAL(38, 10))) AS DOUBLE) AS total_discount,
        count(*) FILTER (WHERE Discount <> 0) AS number_discounts,
        min(TransactionDate) AS first_day, max(TransactionDate) AS last_day,
        min(epoch_us(TransactionDate) // 1000000) AS first_sec,

@@ -105,9 +105,6 @@ class CustomerModel:
         spend = rhythm.spend_totals(self.partials)
         stats = rhythm.rhythm_stats(self.times)
         rows = spend.join(stats.drop("lines"), "CustomerID").join(self.means, "CustomerID")
-        rows = rows.withColumn(
-            "price_per_transaction", F.col("total_price") / F.col("number_transactions")
-        )
         return rhythm.rhythm_features(rows)
 
     @cached_property
