@@ -64,6 +64,11 @@ def product_quantities(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("CustomerID", "ProductID").agg(F.sum("Quantity").alias("quantity"))
 
 
+def merge_product_quantities(quantities: DataFrame) -> DataFrame:
+    """Re-aggregate stacked (CustomerID, ProductID) quantity tables."""
+    return quantities.groupBy("CustomerID", "ProductID").agg(F.sum("quantity").alias("quantity"))
+
+
 def product_mix(
     quantities: DataFrame, seasons: DataFrame, max_broadcast_rows: int = 2_000_000
 ) -> DataFrame:

@@ -58,8 +58,9 @@ class CustomerModel:
     """Lazily built intermediate tables of the feature job.
 
     Each property is a DataFrame definition; nothing runs until an action.
-    ``partials`` may be given directly (incremental and streaming updates
-    maintain it themselves); otherwise it is derived from ``raw_lines``.
+    Inputs are either raw tables or already cleaned ones (``given_clean*``,
+    as written by the cleaning stage). ``partials`` / ``quantities`` may be
+    given directly: incremental and streaming updates maintain them.
     """
 
     raw_lines: DataFrame | None = None
@@ -68,9 +69,14 @@ class CustomerModel:
     params: Params = DEFAULT
     given_partials: DataFrame | None = None
     given_quantities: DataFrame | None = None
+    given_clean: DataFrame | None = None
+    given_clean_products: DataFrame | None = None
+    given_clean_customers: DataFrame | None = None
 
     @cached_property
     def clean(self) -> DataFrame:
+        if self.given_clean is not None:
+            return self.given_clean
         return cleaning.clean_transactions(self.raw_lines)
 
     @cached_property
@@ -130,6 +136,8 @@ class CustomerModel:
 
     @cached_property
     def clean_products(self) -> DataFrame:
+        if self.given_clean_products is not None:
+            return self.given_clean_products
         return cleaning.clean_products(self.raw_products)
 
     @cached_property
@@ -153,6 +161,8 @@ class CustomerModel:
 
     @cached_property
     def clean_customers(self) -> DataFrame:
+        if self.given_clean_customers is not None:
+            return self.given_clean_customers
         return cleaning.clean_customers(self.raw_customers)
 
     @cached_property
