@@ -25,7 +25,7 @@ class Params:
     grace_days: int = 60
     clusters_per_tier: int = 3
     kmeans_seed: int = 7
-    kmeans_max_iter: int = 10
+    kmeans_max_iter: int = 100
     late_after_days: int = 7
     tier_names: tuple[str, str, str] = ("top10", "top30", "top60")
     cluster_letters: tuple[str, ...] = field(

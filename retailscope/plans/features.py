@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from retailscope.config import DEFAULT, Params
 from retailscope.operators import affinity, cleaning, consumers, ranking, rhythm
 from retailscope.operators.sqltext import with_views
+from retailscope.sources import storage
 
 FEATURE_COLUMNS = [
     "CustomerID",
@@ -57,10 +58,14 @@ FEATURE_COLUMNS = [
 class CustomerModel:
     """Lazily built intermediate tables of the feature job.
 
-    Each property is a DataFrame definition; nothing runs until an action.
+    Each property is a DataFrame definition. Two intermediate tables are read
+    by several branches of the job, so they are staged (written once as
+    parquet under the checkpoint folder) when first needed: the per-basket
+    partials and the per-purchaser rows. Everything else runs lazily.
     Inputs are either raw tables or already cleaned ones (``given_clean*``,
     as written by the cleaning stage). ``partials`` / ``quantities`` may be
     given directly: incremental and streaming updates maintain them.
+    ``stage=False`` keeps every table lazy (one plan, recomputed per branch).
     """
 
     raw_lines: DataFrame | None = None
@@ -72,6 +77,10 @@ class CustomerModel:
     given_clean: DataFrame | None = None
     given_clean_products: DataFrame | None = None
     given_clean_customers: DataFrame | None = None
+    stage: bool = True
+
+    def _staged(self, df: DataFrame, name: str) -> DataFrame:
+        return storage.stage_table(df, name) if self.stage else df
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -86,8 +95,8 @@ class CustomerModel:
     @cached_property
     def partials(self) -> DataFrame:
         if self.given_partials is not None:
-            return self.given_partials
-        return consumers.basket_partials(self.purchases)
+            return self._staged(self.given_partials, "basket-partials")
+        return self._staged(consumers.basket_partials(self.purchases), "basket-partials")
 
     @cached_property
     def yearly(self) -> DataFrame:
@@ -111,7 +120,7 @@ class CustomerModel:
         spend = rhythm.spend_totals(self.partials)
         stats = rhythm.rhythm_stats(self.times)
         rows = spend.join(stats.drop("lines"), "CustomerID").join(self.means, "CustomerID")
-        return rhythm.rhythm_features(rows)
+        return self._staged(rhythm.rhythm_features(rows), "purchaser-rows")
 
     @cached_property
     def consumer_rows(self) -> DataFrame:

@@ -52,6 +52,20 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as parquet into a fresh folder under the checkpoint root and read it back.
+
+    Used for intermediate tables that several branches of a job read: the
+    table is computed once, later scans get column pruning and filter
+    pushdown, and a lost executor re-reads files instead of recomputing the
+    upstream plan.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -133,6 +147,7 @@ __all__ = [
     "local_path",
     "read_text",
     "reliable_checkpoint",
+    "stage_table",
     "work_dir",
     "list_names",
     "publish_marker",
