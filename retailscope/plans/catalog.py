@@ -25,7 +25,8 @@ from retailscope.operators import (
 )
 from retailscope.operators.sqltext import with_views
 from retailscope.plans.features import FEATURE_VIEWS, CustomerModel
-from retailscope.plans.segments import SegmentModel, segment_profiles as profiles_of
+from retailscope.plans.segments import SegmentModel, segment_revenue_at_risk as at_risk_of
+from retailscope.plans.segments import segment_profiles as profiles_of
 from retailscope.sources import tables
 
 # Past judgement date used by the back-testing job unless another is given.
@@ -352,6 +353,10 @@ def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles_of(segment_model(spark, tables_dir).segments)
 
 
+def segment_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return at_risk_of(segment_model(spark, tables_dir).segments)
+
+
 def segment_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segment_model(spark, tables_dir).k_sweep(range(1, 9))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT, Params
+from retailscope.functions.expressions import exact_sum
 from retailscope.operators import segmentation as seg
 
 SEGMENT_OUTPUT = [*seg.SEGMENT_COLUMNS, "cluster"]
@@ -112,3 +113,18 @@ def segment_profiles(segments: DataFrame, params: Params = DEFAULT) -> DataFrame
         F.avg(churned).alias("churn_share"),
         F.mode("most_purchased_season", True).alias("top_season"),
     )
+
+
+def segment_revenue_at_risk(segments: DataFrame) -> DataFrame:
+    """Per cluster: consumers, churned consumers, churn rate, revenue and the yearly
+    revenue of its churned consumers, to size a retention campaign per segment."""
+    is_churned = F.col("churned") == "churned"
+    return segments.groupBy("customer_rank", "cluster").agg(
+        F.count(F.lit(1)).alias("consumers"),
+        F.count_if(is_churned).alias("churned"),
+        (F.count_if(is_churned) / F.count(F.lit(1))).alias("churn_rate"),
+        exact_sum("total_price").alias("revenue"),
+        F.coalesce(
+            exact_sum(F.when(is_churned, F.col("ProductPrice_yearly_mean"))), F.lit(0.0)
+        ).alias("yearly_revenue_at_risk"),
+    )

@@ -208,3 +208,15 @@ def test_numeric_features_are_kept(spark):
     rows = [row(1, "top10"), row(2, "top10", 3.0)]
     s = SegmentModel(spark.createDataFrame(rows, SCHEMA))
     assert list(s.space.names[: len(NUMERIC_FEATURES)]) == NUMERIC_FEATURES
+
+
+def test_revenue_at_risk_per_segment(real_segments):
+    from retailscope.plans.segments import segment_revenue_at_risk
+
+    s, seg, _ = real_segments
+    got = segment_revenue_at_risk(s.segments).toPandas().set_index("cluster")
+    churned = seg[seg.churned == "churned"]
+    want = churned.groupby("cluster").ProductPrice_yearly_mean.sum()
+    for cluster, row in got.iterrows():
+        assert row.yearly_revenue_at_risk == pytest.approx(want.get(cluster, 0.0))
+        assert row.consumers == (seg.cluster == cluster).sum()
