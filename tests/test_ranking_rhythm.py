@@ -165,3 +165,30 @@ def test_approximate_quantiles_and_tiers(spark, sf001):
         differ.revenue_position - cut.n30
     ).abs().le(0.01 * n + 1)
     assert near.all()
+
+
+def test_approximate_gap_medians_have_bounded_rank_error(spark, sf001):
+    from retailscope.plans import catalog
+
+    approx = catalog.approx_gap_medians(spark, sf001).toPandas().set_index("CustomerID")
+    gaps = catalog.purchase_gaps(spark, sf001).toPandas()
+    for cid, g in gaps.groupby("CustomerID"):
+        values = g.gap_days.dropna().to_numpy()
+        got = approx.loc[cid, "median_days_between"]
+        if len(values) == 0:
+            assert got == 0.0
+            continue
+        m = len(values)
+        assert (values < got).sum() <= m / 2 + 0.01 * m + 1
+        assert (values > got).sum() <= m / 2 + 0.01 * m + 1
+
+
+def test_approximate_distinct_buyers_per_month(spark, sf001):
+    from retailscope.plans import catalog
+
+    approx = catalog.approx_distinct_buyers_by_month(spark, sf001).toPandas().set_index("month")
+    exact = catalog.monthly_sales_kpis(spark, sf001).toPandas().set_index("month")
+    exact = exact[exact.purchase_lines > 0]
+    assert set(approx.index) == set(exact.index)
+    for month, row in approx.iterrows():
+        assert abs(row.buyers - exact.loc[month, "buyers"]) <= 0.05 * exact.loc[month, "buyers"] + 1
