@@ -95,7 +95,12 @@ def test_run_resumes_after_a_stop(spark, sf0001):
 
     with pytest.raises(run.StageFailure):
         run.run_churn_segmentation(spark, sf0001, root, before_publish=stop_before_features_marker)
-    assert run.completed_attempt(spark, root, "clean") is not None
+    clean_dir = run.completed_attempt(spark, root, "clean")
+    assert clean_dir is not None
+    raw = tables.read_lines(spark, tables.table_path(sf0001, "shop_lines"))
+    assert spark.read.parquet(storage.join(clean_dir, "rejected")).count() == (
+        cleaning.rejected_lines(raw).count()
+    )
     assert run.completed_attempt(spark, root, "features") is None
     resumed = run.run_churn_segmentation(spark, sf0001, root).toPandas()
 
