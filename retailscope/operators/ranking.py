@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT, Params
+from retailscope.sources import storage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -23,25 +24,41 @@ def _sort_keys(value: str, key: str):
     return [F.col(value).desc_nulls_last(), F.col(key).asc()]
 
 
-def exact_positions(
+def range_numbered(
     rows: DataFrame, value: str = "total_price", key: str = "CustomerID", partitions: int | None = None
 ) -> DataFrame:
-    """Adds ``revenue_position`` (1..N, no gaps), ``consumers`` (N) to ``rows``.
-
-    The range exchange is shared by the per-partition counts and the numbered
-    rows within one query, so both see the same partition boundaries.
-    """
+    """Rows range-partitioned on (value desc, key), with partition index ``_part`` and
+    0-based position ``_local`` inside the partition."""
     spark = rows.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(n_parts, *_sort_keys(value, key)).sortWithinPartitions(
         *_sort_keys(value, key)
     )
     rid = F.monotonically_increasing_id()
-    numbered = ordered.withColumn("_rid", rid).withColumns(
-        {
-            "_part": F.shiftright(F.col("_rid"), _LOCAL_BITS),
-            "_local": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-        }
+    return (
+        ordered.withColumn("_rid", rid)
+        .withColumns(
+            {
+                "_part": F.shiftright(F.col("_rid"), _LOCAL_BITS),
+                "_local": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
+            }
+        )
+        .drop("_rid")
+    )
+
+
+def exact_positions(
+    rows: DataFrame, value: str = "total_price", key: str = "CustomerID", partitions: int | None = None
+) -> DataFrame:
+    """Adds ``revenue_position`` (1..N, no gaps), ``consumers`` (N) to ``rows``.
+
+    The locally numbered rows are staged (written once) before the
+    per-partition counts are taken: range boundaries come from sampling, so
+    the counts and the numbers must be read from one materialised
+    partitioning, not from two evaluations of the exchange.
+    """
+    numbered = storage.stage_table(
+        range_numbered(rows, value, key, partitions), "revenue-positions"
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition; the windows below run over at most n_parts rows.
@@ -57,7 +74,7 @@ def exact_positions(
     return (
         numbered.join(F.broadcast(offsets), "_part")
         .withColumn("revenue_position", F.col("_offset") + F.col("_local") + F.lit(1))
-        .drop("_rid", "_part", "_local", "_offset")
+        .drop("_part", "_local", "_offset")
     )
 
 

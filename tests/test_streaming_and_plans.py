@@ -114,9 +114,17 @@ def test_top_products_limit_runs_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan_text(df)
 
 
-def test_ranking_uses_a_range_exchange(spark, sf0001):
-    text = plan_text(model(spark, sf0001).tiered)
+def test_ranking_numbers_rows_inside_range_partitions(spark, sf0001):
+    from retailscope.operators import ranking
+
+    rows = model(spark, sf0001).consumer_rows.select("CustomerID", "total_price")
+    numbered = ranking.range_numbered(rows)
+    numbered.collect()
+    text = plan_text(numbered)
     assert "rangepartitioning(total_price" in text
+    assert "SinglePartition" not in text
+    tiered = plan_text(model(spark, sf0001).tiered)
+    assert "rangepartitioning" not in tiered
 
 
 def test_propensity_model_separates_churners(spark, sf001):
