@@ -117,16 +117,8 @@ def product_season(collection: str | Column) -> Column:
     )
 
 
-def average_gap_seconds_times_k(span_seconds: Column, k: Column) -> Column:
-    """k times the usual gap in seconds: (span + 1 day) - k days, with k = max(n - 1, 1).
-
-    The usual gap is period / k - 1 day with period = span + 1 day. Keeping the
-    value multiplied by k leaves it integral, so comparisons are exact.
-    """
-    return span_seconds + F.lit(SECONDS_PER_DAY) - k * F.lit(SECONDS_PER_DAY)
-
-
 def gap_divisor(distinct_times: str | Column) -> Column:
+    """k = max(n - 1, 1): the number of gaps the usual-gap formula divides by."""
     return F.greatest(col_of(distinct_times) - F.lit(1), F.lit(1)).cast("long")
 
 

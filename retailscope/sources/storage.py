@@ -134,17 +134,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     )
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme for use with local tools."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "checkpoint_root",
     "exists",
     "join",
     "list_dirs",
-    "local_path",
     "read_text",
     "reliable_checkpoint",
     "stage_table",

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from retailscope.sources import schemas
 
@@ -28,21 +28,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def _bind(df: DataFrame, schema: StructType) -> DataFrame:
     """Cast each column to its declared type.
 
-    Identifiers that arrive as text such as '123.0' are cast through double,
-    which ANSI mode requires, and the texts 'NaN' / 'NA' become null for
-    numeric columns.
+    Text values 'NaN', 'NA', 'null' and blanks become null for non-text
+    columns; integral identifiers that arrive as text such as '123.0' are cast
+    through double, which ANSI mode requires.
     """
-    cols = []
     src_types = dict(df.dtypes)
+    cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        if src_types.get(field.name) == "string" and not isinstance(
-            field.dataType, StringType
-        ):
+        if src_types.get(field.name) == "string" and not isinstance(field.dataType, StringType):
             c = F.when(~F.trim(c).isin("", "NA", "NaN", "nan", "null"), c)
-            if isinstance(field.dataType, (LongType,)) or field.dataType.typeName() in (
-                "integer",
-            ):
+            if isinstance(field.dataType, (LongType, IntegerType)):
                 c = c.cast(DoubleType())
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(cols)
