@@ -46,9 +46,13 @@ def time_gaps(times: DataFrame) -> DataFrame:
     split by month; the month boundary is bridged with the previous month's
     last time, taken from a per-(customer, month) aggregate.
     """
+    n_parts = int(times.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit partition count keeps the months of one customer spread
+    # over all tasks; adaptive coalescing would merge small partitions and
+    # serialise the sort that this window needs.
     t = times.withColumns(
         {"sec": epoch_seconds("TransactionDate"), "bucket": month_index("TransactionDate")}
-    )
+    ).repartition(n_parts, "CustomerID", "bucket")
     within = Window.partitionBy("CustomerID", "bucket").orderBy("TransactionDate")
     t = t.withColumn("prev_sec", F.lag("sec").over(within))
     last_of_bucket = t.groupBy("CustomerID", "bucket").agg(F.max("sec").alias("bucket_last"))
