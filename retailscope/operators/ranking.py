@@ -48,7 +48,11 @@ def range_numbered(
 
 
 def exact_positions(
-    rows: DataFrame, value: str = "total_price", key: str = "CustomerID", partitions: int | None = None
+    rows: DataFrame,
+    value: str = "total_price",
+    key: str = "CustomerID",
+    partitions: int | None = None,
+    created: list[str] | None = None,
 ) -> DataFrame:
     """Adds ``revenue_position`` (1..N, no gaps), ``consumers`` (N) to ``rows``.
 
@@ -58,7 +62,7 @@ def exact_positions(
     partitioning, not from two evaluations of the exchange.
     """
     numbered = storage.stage_table(
-        range_numbered(rows, value, key, partitions), "revenue-positions"
+        range_numbered(rows, value, key, partitions), "revenue-positions", created
     )
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition; the windows below run over at most n_parts rows.
@@ -100,9 +104,11 @@ def tier_of(position: str, n10: str, n30: str, params: Params = DEFAULT):
     return F.when(p <= F.col(n10), top10).when(p <= F.col(n30), top30).otherwise(top60)
 
 
-def revenue_tiers(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def revenue_tiers(
+    rows: DataFrame, params: Params = DEFAULT, created: list[str] | None = None
+) -> DataFrame:
     """Adds revenue_position and customer_rank ('top10' / 'top30' / 'top60') to consumer rows."""
-    ranked = exact_positions(rows)
+    ranked = exact_positions(rows, created=created)
     return (
         ranked.withColumns(cutoff_columns(params=params))
         .withColumn("customer_rank", tier_of("revenue_position", "n10", "n30", params))

@@ -10,7 +10,7 @@ broadcast. The favourite profile comes from (customer, product) quantities.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -78,9 +78,20 @@ class CustomerModel:
     given_clean_products: DataFrame | None = None
     given_clean_customers: DataFrame | None = None
     stage: bool = True
+    staged_paths: list[str] = field(default_factory=list)
 
     def _staged(self, df: DataFrame, name: str) -> DataFrame:
-        return storage.stage_table(df, name) if self.stage else df
+        return storage.stage_table(df, name, self.staged_paths) if self.stage else df
+
+    def release(self) -> None:
+        """Delete the tables this model staged; call once its results are written."""
+        storage.remove_created(self.raw_session(), self.staged_paths)
+
+    def raw_session(self):
+        for df in (self.raw_lines, self.given_partials, self.given_clean):
+            if df is not None:
+                return df.sparkSession
+        raise ValueError("the model has no input table")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -140,7 +151,7 @@ class CustomerModel:
     @cached_property
     def tiered(self) -> DataFrame:
         return ranking.revenue_tiers(
-            self.consumer_rows.select("CustomerID", "total_price"), self.params
+            self.consumer_rows.select("CustomerID", "total_price"), self.params, self.staged_paths
         )
 
     @cached_property

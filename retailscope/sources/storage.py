@@ -52,20 +52,32 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+def stage_table(df: DataFrame, name: str, created: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet into a fresh folder under the checkpoint root and read it back.
 
     Used for intermediate tables that several branches of a job read: the
     table is computed once, later scans get column pruning and filter
     pushdown, and a lost executor re-reads files instead of recomputing the
-    upstream plan.
+    upstream plan. The folder is appended to ``created`` so that its owner
+    can remove it once the job's results are written.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
+    if created is not None:
+        created.append(path)
     return spark.read.parquet(path)
 
 
+def remove_created(spark: SparkSession, created: list[str]) -> None:
+    """Delete folders this process staged itself (listed in ``created``), then forget them."""
+    for path in created:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            fs.delete(p, True)
+    created.clear()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -141,6 +153,7 @@ __all__ = [
     "list_dirs",
     "read_text",
     "reliable_checkpoint",
+    "remove_created",
     "stage_table",
     "work_dir",
     "list_names",

@@ -82,11 +82,15 @@ def test_activity_and_daily_revenue_streams(spark, sf0001):
 
 
 def test_churn_status_stream_ends_equal_to_batch(spark, sf0001):
-    landing, frames = landing_in_parts(spark, sf0001, 3)
+    landing, frames = landing_in_parts(spark, sf0001, 5)
     for f in frames:
         f.write.mode("append").parquet(landing)
     out = storage.work_dir(spark, "test-status")
-    run_stream(spark, stream.start_churn_status, landing, out)
+    q = stream.start_churn_status(
+        stream.line_stream(spark, landing, 1), out, storage.join(out, "_cp"), compact_every=2
+    )
+    q.awaitTermination()
+    assert storage.list_dirs(spark, storage.join(out, "compacted"))
     got = stream.read_churn_status(spark, out).toPandas()
     want = model(spark, sf0001).rhythm_rows.select(
         "CustomerID", "churned", "avg_days_between", "since_last"
