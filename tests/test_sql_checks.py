@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from retailscope.operators import cleaning, consumers, rhythm
-from retailscope.plans import catalog, features
+from retailscope.plans import catalog, features, steps
 
 CHECKS = {
     "clean_transactions": (catalog.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
@@ -71,6 +71,28 @@ CHECKS = {
     "segment_indicators": (catalog.segment_indicators, catalog.SEGMENT_INDICATORS_SQL),
     "scaler_statistics": (catalog.scaler_statistics, catalog.SCALER_STATISTICS_SQL),
     "scaled_features": (catalog.scaled_features, catalog.SCALED_FEATURES_SQL),
+    "read_transactions": (steps.read_transactions, steps.READ_TRANSACTIONS_SQL),
+    "read_products": (steps.read_products, steps.READ_PRODUCTS_SQL),
+    "read_customers": (steps.read_customers, steps.READ_CUSTOMERS_SQL),
+    "write_cleaned": (steps.write_cleaned, steps.WRITE_CLEANED_SQL),
+    "read_staged": (steps.read_staged, cleaning.CLEAN_TRANSACTIONS_SQL),
+    "write_features": (steps.write_features, features.CUSTOMER_FEATURES_SQL),
+    "fill_discount": (steps.fill_discount, steps.FILL_DISCOUNT_SQL),
+    "drop_negative_discount": (steps.drop_negative_discount, steps.DROP_NEGATIVE_DISCOUNT_SQL),
+    "repair_returned": (steps.repair_returned, steps.REPAIR_RETURNED_SQL),
+    "registered_transactions": (steps.registered_transactions, steps.REGISTERED_TRANSACTIONS_SQL),
+    "drop_negative_price": (steps.drop_negative_price, steps.DROP_NEGATIVE_PRICE_SQL),
+    "fill_product_unknowns": (steps.fill_product_unknowns, steps.FILL_PRODUCT_UNKNOWNS_SQL),
+    "rename_customers": (steps.rename_customers, steps.RENAME_CUSTOMERS_SQL),
+    "cluster_inputs": (steps.cluster_inputs, steps.CLUSTER_INPUTS_SQL),
+    "join_demographics": (steps.join_demographics, steps.JOIN_DEMOGRAPHICS_SQL),
+    "join_favourites": (steps.join_favourites, steps.JOIN_FAVOURITES_SQL),
+    "sort_by_revenue": (steps.sort_by_revenue, steps.SORT_BY_REVENUE_SQL),
+    "brand_flags": (steps.brand_flags, steps.BRAND_FLAGS_SQL),
+    "product_category": (steps.product_category, steps.PRODUCT_CATEGORY_SQL),
+    "gender_flag": (steps.gender_flag_step, steps.GENDER_FLAG_SQL),
+    "transaction_year": (steps.transaction_year, steps.TRANSACTION_YEAR_SQL),
+    "churn_label": (steps.churn_label, steps.CHURN_LABEL_SQL),
 }
 
 # Jobs also checked on the tables with nulls, repeated rows and repeated keys.
