@@ -268,13 +268,14 @@ def prepare_for_clustering(inputs: DataFrame, partitions: int | None = None) ->
 def fit_tier(
     rows: DataFrame, slots: list[str], k: int, seed: int, max_iter: int
 ) -> list[list[float]]:
-    """k-means|| start and Lloyd iterations in MLlib, then run to a stable assignment."""
+    """k-means|| start and Lloyd iterations in MLlib until no centre moves (tolerance 0),
+    then rounds of our own until the assignment is confirmed stable."""
     if k == 1:
         means = rows.agg(*[F.avg(s).alias(s) for s in slots]).first()
         return [[float(means[s]) for s in slots]]
     vectors = VectorAssembler(inputCols=slots, outputCol="_features").transform(rows)
     model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_pred"
+        k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features", predictionCol="_pred"
     ).fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     if len(centers) < k:
