@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.expressions import product_season
-from retailscope.operators.joins import join_dimension
+from retailscope.operators.joins import CATALOGUE_BROADCAST_ROWS, join_dimension
 
 PROFILE = ["Season", "ProductCategory", "Brand_premium", "Brand_internal", "Collection"]
 FAVOURITE_NAMES = {
@@ -53,7 +53,9 @@ def product_seasons(clean_products: DataFrame) -> DataFrame:
     return catalogue.unionByName(unknown)
 
 
-def lines_with_products(lines: DataFrame, seasons: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def lines_with_products(
+    lines: DataFrame, seasons: DataFrame, max_broadcast_rows: int = CATALOGUE_BROADCAST_ROWS
+) -> DataFrame:
     """Every line with the five product attributes; unknown products keep nulls."""
     joined = join_dimension(lines, seasons, "ProductID", "left", max_broadcast_rows)
     return joined.select(*lines.columns, *PROFILE)
@@ -70,7 +72,7 @@ def merge_product_quantities(quantities: DataFrame) -> DataFrame:
 
 
 def product_mix(
-    quantities: DataFrame, seasons: DataFrame, max_broadcast_rows: int = 2_000_000
+    quantities: DataFrame, seasons: DataFrame, max_broadcast_rows: int = CATALOGUE_BROADCAST_ROWS
 ) -> DataFrame:
     """Units per customer and profile; products missing from the catalogue are left out."""
     joined = join_dimension(quantities, seasons, "ProductID", "inner", max_broadcast_rows)

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest catalogue broadcast to every executor: a product row with its five
+# text attributes takes well under 100 bytes, so this stays near 20 MB.
+CATALOGUE_BROADCAST_ROWS = 250_000
+
 
 def join_dimension(
     fact: DataFrame, dim: DataFrame, on: str | list[str], how: str, max_broadcast_rows: int

@@ -22,7 +22,7 @@ from retailscope.functions.expressions import (
     month_start,
     seconds_to_days,
 )
-from retailscope.operators.joins import join_dimension
+from retailscope.operators.joins import CATALOGUE_BROADCAST_ROWS, join_dimension
 
 
 def churn_rate_by_tier(features: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def returns_by_product(clean: DataFrame) -> DataFrame:
 
 
 def category_sales_by_year(
-    purchases: DataFrame, seasons: DataFrame, max_broadcast_rows: int = 2_000_000
+    purchases: DataFrame, seasons: DataFrame, max_broadcast_rows: int = CATALOGUE_BROADCAST_ROWS
 ) -> DataFrame:
     """Yearly units, revenue and distinct buyers per season and product category.
 
