@@ -352,24 +352,48 @@ def centroids_long(clustered: DataFrame, space: FeatureSpace) -> DataFrame:
 def k_sweep(
     prepared: DataFrame, space: FeatureSpace, ks: range, params: Params = DEFAULT
 ) -> DataFrame:
-    """Within-cluster sum of squared distances for each tier and k (k-means, seeded)."""
+    """Within-cluster sum of squared distances for each tier and k (seeded k-means).
+
+    Each tier's vectors are assembled and cached once and reused by every k;
+    the cost is MLlib's training cost (k = 1 is the spread around the mean).
+    """
     slots = space.slots
     sizes = {
         r["customer_rank"]: r["n"]
         for r in prepared.groupBy("customer_rank").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-
-    def cost_of(job: tuple[str, int]) -> tuple[str, int, int, float]:
-        tier, k = job
+    rows = []
+    for tier in params.tier_names:
+        n = sizes.get(tier, 0)
+        if n == 0:
+            continue
         tier_rows = prepared.filter(F.col("customer_rank") == tier)
-        cs = fit_tier(tier_rows, slots, k, params.kmeans_seed, params.kmeans_max_iter)
-        nearest_d = F.least(*[_sq_dist(slots, c) for c in cs]) if len(cs) > 1 else _sq_dist(slots, cs[0])
-        cost = tier_rows.agg(F.sum(nearest_d).alias("c")).first()["c"]
-        return tier, k, int(sizes[tier]), float(cost)
-
-    jobs = [(t, k) for t in params.tier_names for k in ks if 0 < k <= sizes.get(t, 0)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(cost_of, jobs))
+        vectors = (
+            VectorAssembler(inputCols=slots, outputCol="_features")
+            .transform(tier_rows)
+            .select("_features", *slots)
+            .persist()
+        )
+
+        def cost_of(k: int) -> tuple[str, int, int, float]:
+            if k == 1:
+                means = vectors.agg(*[F.avg(s).alias(s) for s in slots]).first()
+                center = [float(means[s]) for s in slots]
+                cost = vectors.agg(F.sum(_sq_dist(slots, center)).alias("c")).first()["c"]
+            else:
+                model = KMeans(
+                    k=k,
+                    seed=params.kmeans_seed,
+                    maxIter=params.kmeans_max_iter,
+                    featuresCol="_features",
+                    predictionCol="_pred",
+                ).fit(vectors)
+                cost = model.summary.trainingCost
+            return tier, k, int(n), float(cost)
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows.extend(pool.map(cost_of, [k for k in ks if k <= n]))
+        vectors.unpersist()
     return prepared.sparkSession.createDataFrame(
         rows, "customer_rank string, k int, customers bigint, within_cluster_cost double"
     )
