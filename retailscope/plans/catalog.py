@@ -211,17 +211,17 @@ def revenue_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.approx_revenue_quantiles(model(spark, tables_dir).consumer_rows)
+    return ranking.approx_revenue_quantiles(model(spark, tables_dir).consumer_spend)
 
 
 def approx_revenue_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = model(spark, tables_dir).consumer_rows.select("CustomerID", "total_price")
+    rows = model(spark, tables_dir).consumer_spend.select("CustomerID", "total_price")
     return ranking.approx_revenue_tiers(rows)
 
 
 def tier_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
-    rows = m.consumer_rows.select("CustomerID", "total_price", "number_transactions").join(
+    rows = m.consumer_spend.select("CustomerID", "total_price", "number_transactions").join(
         m.tiered.select("CustomerID", "customer_rank"), "CustomerID"
     )
     return reports.tier_revenue_share(rows)
@@ -273,7 +273,7 @@ def unknown_product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customers_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
-    return reports.customers_without_profile(m.consumer_rows, m.clean_customers)
+    return reports.customers_without_profile(m.consumer_spend, m.clean_customers)
 
 
 # Features and reports over them ----------------------------------------------------

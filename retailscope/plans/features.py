@@ -148,10 +148,16 @@ class CustomerModel:
         rows = rhythm.with_activity_rates(rows)
         return rhythm.with_churn(rows, self.params)
 
+    @cached_property
+    def consumer_spend(self) -> DataFrame:
+        """Consumers with their spend totals only (no purchase-rhythm work)."""
+        spend = rhythm.spend_totals(self.partials).join(self.means, "CustomerID")
+        return spend.filter(consumers.is_consumer(self.params))
+
     @cached_property
     def tiered(self) -> DataFrame:
         return ranking.revenue_tiers(
-            self.consumer_rows.select("CustomerID", "total_price"), self.params, self.staged_paths
+            self.consumer_spend.select("CustomerID", "total_price"), self.params, self.staged_paths
         )
 
     @cached_property
