@@ -89,12 +89,15 @@ def rhythm_stats(times: DataFrame) -> DataFrame:
 
     Columns: CustomerID, number_of_days (distinct timestamps), lines,
     first_day, last_day, first_sec, last_sec, median_gap_s (exact, mean of the
-    middle pair), max_gap_s, min_gap_s. All gap values are 0 for a single line.
+    middle pair), max_gap_s, min_gap_s, and median_distinct_gap_s, the exact
+    median of the gaps between distinct times only. All gap values are 0 for
+    a single line.
     The exact median keeps one counter per distinct gap value, merged across
     tasks, so a customer with many lines costs its distinct gaps, not its lines.
     """
     e = _gap_entries(time_gaps(times))
     g = F.when(F.col("w") > 0, F.col("g"))
+    between_times = F.when((F.col("is_time") == 0) & (F.col("w") > 0), F.col("g"))
     return e.groupBy("CustomerID").agg(
         F.sum("is_time").cast("long").alias("number_of_days"),
         F.sum(F.col("c") * F.col("is_time")).cast("long").alias("lines"),
@@ -105,6 +108,7 @@ def rhythm_stats(times: DataFrame) -> DataFrame:
         F.coalesce(F.percentile(g, 0.5, F.col("w")), F.lit(0.0)).alias("median_gap_s"),
         F.coalesce(F.max(g), F.lit(0)).alias("max_gap_s"),
         F.coalesce(F.min(g), F.lit(0)).alias("min_gap_s"),
+        F.coalesce(F.median(between_times), F.lit(0.0)).alias("median_distinct_gap_s"),
     )
 
 
@@ -197,14 +201,6 @@ def with_activity_rates(rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_time_median(times: DataFrame) -> DataFrame:
-    """Exact median gap (seconds) between a customer's distinct purchase times; 0 for one time."""
-    gaps = time_gaps(times)
-    return gaps.groupBy("CustomerID").agg(
-        F.coalesce(F.median("gap_s"), F.lit(0.0)).alias("median_distinct_gap_s")
-    )
-
-
 def median_rule_label(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Churn label on the median gap between distinct purchase times.
 

@@ -164,9 +164,8 @@ def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_labels_median_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model(spark, tables_dir)
-    medians = rhythm.distinct_time_median(_consumer_times(m))
-    rows = m.rhythm_rows.select("CustomerID", "since_last_s", "number_of_days").join(
-        medians, "CustomerID"
+    rows = m.rhythm_rows.select(
+        "CustomerID", "since_last_s", "number_of_days", "median_distinct_gap_s"
     )
     return rhythm.median_rule_label(rows, m.params).select(
         "CustomerID", "median_gap_days", "churned"
