@@ -62,8 +62,10 @@ def test_activity_and_daily_revenue_streams(spark, sf0001):
         f.write.mode("append").parquet(landing)
     out_a = storage.work_dir(spark, "test-activity")
     out_d = storage.work_dir(spark, "test-daily")
-    run_stream(spark, stream.start_customer_activity, landing, out_a)
-    run_stream(spark, stream.start_daily_revenue, landing, out_d)
+    for start, out in ((stream.start_customer_activity, out_a), (stream.start_daily_revenue, out_d)):
+        q = start(stream.line_stream(spark, landing, 1), out, storage.join(out, "_cp"), compact_every=2)
+        q.awaitTermination()
+        assert storage.list_dirs(spark, storage.join(out, "snapshot"))
     purchases = model(spark, sf0001).purchases
     want_a = purchases.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("lines"),
