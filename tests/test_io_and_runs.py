@@ -116,8 +116,9 @@ def test_run_resumes_after_a_stop(spark, sf0001):
 
 def test_incremental_runs_equal_the_batch_job(spark, sf0001):
     state = storage.work_dir(spark, "test-incremental")
-    cutoffs = incremental.load_cutoffs(spark, sf0001, runs=3)
-    got = incremental.incremental_customer_features(spark, sf0001, state, cutoffs)
+    cutoffs = incremental.load_cutoffs(spark, sf0001, runs=4)
+    got = incremental.incremental_customer_features(spark, sf0001, state, cutoffs, compact_after=2)
+    assert any(n.endswith("-compacted") for n in storage.list_dirs(spark, storage.join(state, "increments")))
     want = model(spark, sf0001).features
     a = got.toPandas().sort_values("CustomerID").reset_index(drop=True)
     b = want.toPandas().sort_values("CustomerID").reset_index(drop=True)
