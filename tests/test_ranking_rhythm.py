@@ -192,3 +192,15 @@ def test_approximate_distinct_buyers_per_month(spark, sf001):
     assert set(approx.index) == set(exact.index)
     for month, row in approx.iterrows():
         assert abs(row.buyers - exact.loc[month, "buyers"]) <= 0.05 * exact.loc[month, "buyers"] + 1
+
+
+def test_backtest_after_the_last_sale_equals_current_labels(spark, sf0001):
+    from retailscope.plans import catalog
+
+    late = catalog.churn_labels_as_of(spark, sf0001, judged_at=dt.datetime(2100, 1, 1)).toPandas()
+    now = catalog.churn_labels(spark, sf0001).toPandas()
+    as_of = catalog.as_of_date(spark, sf0001).first().as_of_date
+    assert (late.as_of_date == as_of).all()
+    merged = late.merge(now, on="CustomerID", suffixes=("_late", "_now"))
+    assert len(merged) == len(now) == len(late)
+    assert (merged.churned_late == merged.churned_now).all()

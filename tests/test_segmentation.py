@@ -220,3 +220,18 @@ def test_revenue_at_risk_per_segment(real_segments):
     for cluster, row in got.iterrows():
         assert row.yearly_revenue_at_risk == pytest.approx(want.get(cluster, 0.0))
         assert row.consumers == (seg.cluster == cluster).sum()
+
+
+def test_top_season_ties_go_to_the_smallest_text(spark):
+    from retailscope.plans.segments import SEGMENT_OUTPUT
+
+    rows = [
+        (*row(1, "top10", season="winter"), "Cluster A"),
+        (*row(2, "top10", season="basics"), "Cluster A"),
+        (*row(3, "top10", season=None), "Cluster A"),
+        (*row(4, "top10", season=None), "Cluster A"),
+    ]
+    segments = spark.createDataFrame(rows, SCHEMA + ", cluster string").select(SEGMENT_OUTPUT)
+    prof = segment_profiles(segments).first()
+    assert prof.top_season == "basics"
+    assert prof.customers == 4
