@@ -174,8 +174,16 @@ def standardize_per_tier(matrix: DataFrame, space: FeatureSpace, stats: dict[str
 
 
 def _sq_dist(slots: list[str], center: list[float]) -> Column:
-    """Squared Euclidean distance of a row's features to a centre."""
-    return sum(((F.col(s) - F.lit(float(v))) ** 2 for s, v in zip(slots, center)), F.lit(0.0))
+    """Squared Euclidean distance of a row's features to a centre.
+
+    Same terms and order as the rounds in ``_lloyd_until_stable``, so the
+    final labels reproduce the assignment that reached the fixed point.
+    """
+    total = F.lit(0.0)
+    for s, v in zip(slots, center):
+        d = F.col(s) - F.lit(float(v))
+        total = total + d * d
+    return total
 
 
 def _nearest(slots: list[str], centers: list[list[float]]) -> Column:
