@@ -225,21 +225,28 @@ def median_rule_label(rows: DataFrame, params: Params = DEFAULT) -> DataFrame:
 def replicate_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     """Each row repeated ``count_col`` times (0 gives none), spread over tasks.
 
-    A single row may stand for millions of copies (one timestamp of a very
-    active customer). Copies are first cut into chunks of at most ``chunk``;
-    chunk rows are redistributed before they are expanded, so no task expands
-    more than its share of one huge count.
+    Rows with at most ``chunk`` copies are expanded where they are. A row
+    that stands for more (one timestamp of a very active customer) is first
+    cut into chunks of at most ``chunk`` copies, and only those chunk rows are
+    redistributed before expansion, so no task expands more than its share of
+    one huge count and the common rows are not shuffled at all.
     """
     n = F.col(count_col)
-    chunks = df.filter(n > 0).withColumn(
+    small = df.filter((n > 0) & (n <= chunk)).withColumn("_copies", n.cast("long"))
+    large = df.filter(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), floor_div(n - 1, F.lit(chunk))))
     )
-    sized = chunks.withColumn(
-        "_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
-    ).repartition(*[c for c in ("CustomerID", "_chunk") if c in chunks.columns])
-    return sized.withColumn(
+    large = (
+        large.withColumn(
+            "_copies", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
+        )
+        .repartition(*[c for c in ("CustomerID", "_chunk") if c in large.columns])
+        .drop("_chunk")
+    )
+    both = small.unionByName(large)
+    return both.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))
-    ).drop("_chunk", "_copies", "_copy")
+    ).drop("_copies", "_copy")
 
 
 def purchase_gaps(times: DataFrame) -> DataFrame:
