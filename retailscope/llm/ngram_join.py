@@ -86,7 +86,7 @@ def _set_id(grams: np.ndarray) -> int:
 
 
 def _sections(documents: DataFrame, n: int, fragments: int) -> DataFrame:
-    """Rows (fragment, sets, counts, grams): for many sets at a time, their n-grams in one fragment."""
+    """Rows (fragment, sets, sizes, counts, grams): for many sets at a time, their n-grams in one fragment."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches, "text"):
@@ -95,73 +95,89 @@ def _sections(documents: DataFrame, n: int, fragments: int) -> DataFrame:
                 continue
             ids = np.fromiter(sets, np.int64, len(sets))
             grams = np.concatenate(list(sets.values()))
-            owner = np.repeat(np.arange(len(ids)), [len(g) for g in sets.values()])
+            sizes = np.array([len(g) for g in sets.values()], np.int32)
+            owner = np.repeat(np.arange(len(ids)), sizes)
             place = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(place, kind="stable")
             cuts = np.flatnonzero(np.diff(place[order])) + 1
             rows = []
             for part in np.split(order, cuts):
                 held, counts = np.unique(owner[part], return_counts=True)
-                rows.append((int(place[part[0]]), ids[held].tobytes(), counts.astype(np.int32).tobytes(), grams[part].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                names=["fragment", "sets", "counts", "grams"],
-            )
+                rows.append((int(place[part[0]]), ids[held], sizes[held], counts.astype(np.int32), grams[part]))
+            yield _packed(rows, ("fragment", "sets", "sizes", "counts", "grams"))
+
+    return documents.select("text").mapInArrow(run, "fragment int, sets binary, sizes binary, counts binary, grams binary")
+
+
+def _packed(rows: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
+    """A batch of rows of a number and several arrays, these as bytes."""
+    first, *rest = zip(*rows)
+    packed = [pa.array([a.tobytes() for a in column], pa.binary()) for column in rest]
+    return pa.RecordBatch.from_arrays([pa.array(first, pa.int32()), *packed], names=list(names))
 
-    return documents.select("text").mapInArrow(run, "fragment int, sets binary, counts binary, grams binary")
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The n-grams that more than one set has, per set, with the number of sets that have them."""
-    rows = [r for b in batches for r in zip(*(b.column(k).to_pylist() for k in (1, 2, 3)))]
-    if not rows:
-        return
-    sets = np.concatenate([np.frombuffer(r[0], np.int64) for r in rows])
-    counts = np.concatenate([np.frombuffer(r[1], np.int32) for r in rows])
-    grams = np.concatenate([np.frombuffer(r[2], np.uint64) for r in rows])
-    del rows
-    owner = np.repeat(sets, counts)
-    order = np.lexsort((owner, grams))
-    owner, grams = owner[order], grams[order]
-    fresh = np.ones(len(grams), bool)  # equal sets of several batches count once
-    fresh[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    owner, grams = owner[fresh], grams[fresh]
-    _, place, times = np.unique(grams, return_inverse=True, return_counts=True)
-    times = times[place]
-    several = times > 1
-    owner, grams, times = owner[several], grams[several], times[several]
-    order = np.argsort(owner, kind="stable")
-    owner, grams, times = owner[order], grams[order], times[order].astype(np.int32)
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1, [len(owner)]]).tolist()
-    for at in range(0, len(cuts) - 1, 10_000):
-        spans = [(a, b) for a, b in zip(cuts[at : at + 10_000], cuts[at + 1 : at + 10_001]) if a < b]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([int(owner[a]) for a, _ in spans], pa.int64()),
-                pa.array([b - a for a, b in spans], pa.int64()),
-                pa.array([grams[a:b].tobytes() for a, b in spans], pa.binary()),
-                pa.array([times[a:b].tobytes() for a, b in spans], pa.binary()),
-            ],
-            names=["set_id", "n_shared", "grams", "times"],
-        )
+
+def _unpacked(batches: Iterator[pa.RecordBatch], kinds: tuple[type, ...]) -> list[np.ndarray] | None:
+    """The arrays of all packed rows, put together column by column."""
+    columns = [[] for _ in kinds]
+    for batch in batches:
+        for column, values, kind in zip(columns, batch.columns[1:], kinds):
+            column += [np.frombuffer(v, kind) for v in values.to_pylist()]
+    return [np.concatenate(c) for c in columns] if columns[0] else None
+
+
+def _shared(buckets: int):
+    """Keeps the n-grams that more than one set has, with their number of sets, and packs them by bucket of sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = _unpacked(batches, (np.int64, np.int32, np.int32, np.uint64))
+        if held is None:
+            return
+        sets, sizes, counts, grams = held
+        owner, sizes = np.repeat(sets, counts), np.repeat(sizes, counts)
+        order = np.lexsort((owner, grams))
+        owner, sizes, grams = owner[order], sizes[order], grams[order]
+        fresh = np.ones(len(grams), bool)  # equal sets of several batches count once
+        fresh[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
+        owner, sizes, grams = owner[fresh], sizes[fresh], grams[fresh]
+        _, place, times = np.unique(grams, return_inverse=True, return_counts=True)
+        times = times[place].astype(np.int32)
+        several = times > 1
+        owner, sizes, grams, times = owner[several], sizes[several], grams[several], times[several]
+        bucket = owner % buckets
+        order = np.argsort(bucket, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1)
+        rows = [(int(bucket[p[0]]), owner[p], sizes[p], grams[p], times[p]) for p in parts if len(p)]
+        if rows:
+            yield _packed(rows, ("bucket", "sets", "sizes", "grams", "times"))
+
+    return run
 
 
 def _rarest(percent: int):
-    """Per set the shared n-grams, and those among its rarest that any partner must meet."""
+    """For sets that can have a partner: the shared n-grams, and those of the rarest that a partner must meet."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                grams = np.concatenate([np.frombuffer(p["grams"], np.uint64) for p in row["parts"]])
-                times = np.concatenate([np.frombuffer(p["times"], np.int32) for p in row["parts"]])
-                rare = grams[np.lexsort((grams, times))[: row["n_prefix"]]].view(np.int64)
-                out.append((row["set_id"], np.sort(grams).tobytes(), rare))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.list_(pa.int64())))],
-                    names=["set_id", "grams", "rarest"],
-                )
+        held = _unpacked(batches, (np.int64, np.int32, np.uint64, np.int32))
+        if held is None:
+            return
+        owner, sizes, grams, times = held
+        order = np.argsort(owner, kind="stable")
+        owner, sizes, grams, times = owner[order], sizes[order], grams[order], times[order]
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1])
+        ends = np.append(starts[1:], len(owner))
+        # A partner lacks at most size - needed n-grams; those that nobody shares come first.
+        needed = (sizes[starts].astype(np.int64) * percent + 99) // 100
+        prefix = ends - starts + 1 - needed
+        rows = []
+        for i in np.flatnonzero(prefix > 0).tolist():
+            own, rare = grams[starts[i] : ends[i]], times[starts[i] : ends[i]]
+            first = own[np.lexsort((own, rare))[: prefix[i]]].view(np.int64)
+            rows.append((int(owner[starts[i]]), np.sort(own).tobytes(), first))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.list_(pa.int64())))],
+                names=["set_id", "grams", "rarest"],
+            )
 
     return run
 
@@ -244,24 +260,12 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
         .agg(F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("copies")),
         "ngram-classes",
     )
-    shared = (
+    candidates = storage.stage_table(
         _sections(documents, n, 4 * parts)
         .repartition(parts, "fragment")
-        .mapInArrow(_shared, "set_id long, n_shared long, grams binary, times binary")
-    )
-    # A partner lacks at most n_shingles - needed of the n-grams.
-    needed = F.ceil(F.col("n_shingles") * percent / 100)
-    candidates = (
-        shared.groupBy("set_id")
-        .agg(F.sum("n_shared").alias("n_shared"), F.collect_list(F.struct("grams", "times")).alias("parts"))
-        .join(classes, "set_id")
-        .withColumn("n_prefix", F.col("n_shared") + 1 - needed)
-        .where("n_prefix > 0")
-    )
-    candidates = storage.stage_table(
-        candidates.select("set_id", "parts", "n_prefix").mapInArrow(
-            _rarest(percent), "set_id long, grams binary, rarest array<long>"
-        ),
+        .mapInArrow(_shared(4 * parts), "bucket int, sets binary, sizes binary, grams binary, times binary")
+        .repartition(parts, "bucket")
+        .mapInArrow(_rarest(percent), "set_id long, grams binary, rarest array<long>"),
         "ngram-candidates",
     )
     rare = candidates.select("set_id", F.explode("rarest").alias("gram"))
