@@ -6,6 +6,10 @@ stays inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,10 +18,9 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Target groups recognised at the end of a product name, and their category.
 PRODUCT_CATEGORIES = {"BABIES": "babies", "KIDS": "kids", "WOMEN": "women"}
-# Collection codes of each season; the winter list holds S16 rather than W16,
-# so W16 falls through to the catch-all '0', like any unlisted code.
+# Collection codes of each season; any other code, W16 included, gets the catch-all '0'.
 SUMMER_COLLECTIONS = ["S10", "S11", "S12", "S13", "S14", "S15", "S16"]
-WINTER_COLLECTIONS = ["W10", "W11", "W12", "W13", "W14", "W15", "S16"]
+WINTER_COLLECTIONS = ["W10", "W11", "W12", "W13", "W14", "W15"]
 BASICS_COLLECTIONS = ["BASICS"]
 UNKNOWN_COLLECTIONS = ["unknown"]
 
@@ -117,6 +120,11 @@ def product_season(collection: str | Column) -> Column:
     )
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A time without zone, whatever the session's time zone."""
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def gap_divisor(distinct_times: str | Column) -> Column:
     """k = max(n - 1, 1): the number of gaps the usual-gap formula divides by."""
     return F.greatest(col_of(distinct_times) - F.lit(1), F.lit(1)).cast("long")
@@ -133,13 +141,13 @@ def churn_label(
     """'churned' when factor * usual gap < days since last purchase, strictly.
 
     The usual gap is given as the exact fraction num / den seconds (den > 0), so
-    the test factor * num / den < since_last is done in integers, scaled by the
-    factor's denominator; a single-day buyer seen within the grace period is
+    the test factor * num / den < since_last is done in whole decimals, scaled by
+    the factor's denominator; a single-day buyer seen within the grace period is
     never churned.
     """
     fnum, fden = _as_fraction(factor)
-    lhs = usual_gap_num * F.lit(fnum)
-    rhs = since_last_seconds * usual_gap_den * F.lit(fden)
+    lhs = usual_gap_num.cast("decimal(19,0)") * F.lit(Decimal(fnum))
+    rhs = (since_last_seconds * usual_gap_den).cast("decimal(19,0)") * F.lit(Decimal(fden))
     in_grace = (since_last_seconds < F.lit(grace_days * SECONDS_PER_DAY)) & (
         distinct_times == 1
     )
@@ -151,7 +159,5 @@ def churn_label(
 
 
 def _as_fraction(x: float) -> tuple[int, int]:
-    from fractions import Fraction
-
-    fr = Fraction(str(x)).limit_denominator(1000)
+    fr = Fraction(str(x))
     return fr.numerator, fr.denominator

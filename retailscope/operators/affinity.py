@@ -98,7 +98,7 @@ PRODUCT_SEASONS_VIEW = (
     """
 SELECT ProductID,
        CASE WHEN Collection IN ('S10', 'S11', 'S12', 'S13', 'S14', 'S15', 'S16') THEN 'summer'
-            WHEN Collection IN ('W10', 'W11', 'W12', 'W13', 'W14', 'W15', 'S16') THEN 'winter'
+            WHEN Collection IN ('W10', 'W11', 'W12', 'W13', 'W14', 'W15') THEN 'winter'
             WHEN Collection = 'BASICS' THEN 'basics'
             WHEN Collection = 'unknown' THEN 'unknown' ELSE '0' END AS Season,
        ProductCategory, CAST(Brand_premium AS VARCHAR) AS Brand_premium,

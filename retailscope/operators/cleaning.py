@@ -8,7 +8,7 @@ price rule and the product remap, so they keep their raw price and product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.expressions import (
@@ -24,13 +24,13 @@ LINE_COLUMNS = schemas.LINE_COLUMNS
 
 
 def normalize_lines(raw: DataFrame) -> DataFrame:
-    """NaN amounts become null, so NaN follows the rules of a missing value."""
-    return raw.withColumns(
-        {
-            "ProductPrice": nan_to_null("ProductPrice"),
-            "Discount": nan_to_null("Discount"),
-        }
-    )
+    """A NaN discount becomes null, so it follows the rules of a missing value."""
+    return raw.withColumn("Discount", nan_to_null("Discount"))
+
+
+def usable_price() -> Column:
+    """Whether the price is neither missing, NaN nor negative."""
+    return F.coalesce(nan_to_null("ProductPrice") >= 0, F.lit(False))
 
 
 def fill_discount(lines: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return (
         repaired_lines(raw)
         .filter(F.col("CustomerID").isNotNull())
-        .filter(F.col("ProductPrice").isNotNull() & (F.col("ProductPrice") >= 0))
+        .filter(usable_price())
         .withColumn(
             "ProductID",
             F.when(F.col("ProductID") == -1, F.lit(0).cast("long")).otherwise(
@@ -112,7 +112,7 @@ def transaction_quality_report(raw: DataFrame) -> DataFrame:
     disc_missing = F.col("Discount").isNull()
     kept = F.coalesce(F.col("Discount"), F.lit(0.0)) >= 0
     registered = kept & F.col("CustomerID").isNotNull()
-    price_ok = F.col("ProductPrice").isNotNull() & (F.col("ProductPrice") >= 0)
+    price_ok = usable_price()
     counts = norm.agg(
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(disc_missing).alias("discount_filled"),
@@ -193,7 +193,7 @@ SELECT TransactionID, TransactionDate, CustomerID, ProductID, Quantity, ProductP
        LoadedAt
 FROM (
   SELECT TransactionID, TransactionDate, CustomerID, ProductID, Quantity,
-         CASE WHEN isnan(ProductPrice) THEN NULL ELSE ProductPrice END AS ProductPrice,
+         ProductPrice,
          COALESCE(CASE WHEN isnan(Discount) THEN NULL ELSE Discount END, 0.0) AS Discount,
          Returned, LoadedAt
   FROM shop_lines) AS n
@@ -208,7 +208,7 @@ SELECT TransactionID, TransactionDate, CustomerID,
        CASE WHEN ProductID = -1 THEN 0 ELSE ProductID END AS ProductID,
        Quantity, ProductPrice, Discount, Returned, LoadedAt
 FROM repaired_lines
-WHERE CustomerID IS NOT NULL AND ProductPrice IS NOT NULL AND ProductPrice >= 0
+WHERE CustomerID IS NOT NULL AND ProductPrice IS NOT NULL AND NOT isnan(ProductPrice) AND ProductPrice >= 0
 """,
 )
 

@@ -151,7 +151,8 @@ def approx_revenue_tiers(
         return spend.select("CustomerID", F.lit(top60).alias("customer_rank")).limit(0)
 
     def quantile_for(size: int) -> float:
-        return min(max(1.0 - size / n, 0.0), 1.0)
+        # The size-th largest value has ascending rank n - size + 1.
+        return min(max((n - size + 0.5) / n, 0.0), 1.0)
 
     cuts = spend.agg(
         F.percentile_approx(

@@ -14,12 +14,13 @@ feature plan.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT, Params
@@ -208,7 +209,7 @@ def _nearest_from(vector: Column, centers: Column) -> Column:
 
 
 def _lloyd_until_stable(
-    rows: DataFrame, slots: list[str], centers: list[list[float]], max_rounds: int = 500
+    rows: DataFrame, slots: list[str], centers: list[list[float]]
 ) -> list[list[float]]:
     """Lloyd iterations until the assignment no longer changes.
 
@@ -218,13 +219,16 @@ def _lloyd_until_stable(
     point every row is nearest to the mean of its own cluster. The centres
     travel as a one-row broadcast table, so every round runs the same
     generated code. An emptied cluster is re-seeded with the row farthest
-    from its centre.
+    from its centre, so the rows need at least as many distinct points as there
+    are centres. The cost falls in every round that moves a centre, so the
+    rounds end.
     """
     spark = rows.sparkSession
     vectors = rows.select(*slots, F.array(*[F.col(s) for s in slots]).alias("_v"))
     previous = centers
     k = len(centers)
-    for round_no in range(max_rounds):
+    first = True
+    while True:
         table = spark.createDataFrame(
             [(centers, previous)], "_cur array<array<double>>, _prev array<array<double>>"
         )
@@ -240,16 +244,22 @@ def _lloyd_until_stable(
         )
         stats = {r["_c"]: r for r in summary.collect()}
         total = sum(r["_changed"] for r in stats.values())
-        if round_no > 0 and total == 0 and len(stats) == k:
+        if not first and total == 0 and len(stats) == k:
             return centers
+        first = False
         new_centers = []
         for j in range(k):
             if j in stats:
                 new_centers.append([float(stats[j][s]) for s in slots])
             else:
                 new_centers.append(_farthest_row(rows, slots, centers))
+        if len(stats) == k and all(
+            math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+            for new, old in zip(new_centers, centers)
+            for a, b in zip(new, old)
+        ):
+            return new_centers
         previous, centers = centers, new_centers
-    return centers
 
 
 def _farthest_row(rows: DataFrame, slots: list[str], centers: list[list[float]]) -> list[float]:
@@ -294,7 +304,12 @@ def fit_tier(
 def cluster_tiers(
     prepared: DataFrame, space: FeatureSpace, params: Params = DEFAULT
 ) -> tuple[DataFrame, dict[str, list[list[float]]]]:
-    """Cluster each tier; returns rows with ``_cluster`` (0..k-1) and the centres per tier."""
+    """Cluster each tier; returns rows with ``_cluster`` (0..k-1) and the centres per tier.
+
+    A tier has min(k, its size) clusters. Where it has fewer distinct points, the
+    rows with the smallest CustomerIDs among repeated points become clusters of
+    their own.
+    """
     sizes = {
         r["customer_rank"]: r["n"]
         for r in prepared.groupBy("customer_rank").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -304,7 +319,8 @@ def cluster_tiers(
     def fit(tier: str) -> list[list[float]]:
         k = min(params.clusters_per_tier, sizes[tier])
         tier_rows = prepared.filter(F.col("customer_rank") == tier)
-        return fit_tier(tier_rows, slots, k, params.kmeans_seed, params.kmeans_max_iter)
+        points = tier_rows.select(*slots).distinct().limit(k).count()
+        return fit_tier(tier_rows, slots, points, params.kmeans_seed, params.kmeans_max_iter)
 
     # Tiers are independent: their jobs are submitted concurrently.
     present = [t for t in params.tier_names if sizes.get(t, 0) > 0]
@@ -312,7 +328,23 @@ def cluster_tiers(
         centers = dict(zip(present, pool.map(fit, present)))
     label = F.lit(None).cast("int")
     for tier, cs in centers.items():
-        label = F.when(F.col("customer_rank") == tier, _nearest(slots, cs)).otherwise(label)
+        nearest = _nearest(slots, cs)
+        missing = min(params.clusters_per_tier, sizes[tier]) - len(cs)
+        if missing:
+            alike = Window.partitionBy("_cluster").orderBy("CustomerID")
+            apart = (
+                prepared.filter(F.col("customer_rank") == tier)
+                .select("CustomerID", nearest.alias("_cluster"))
+                .withColumn("_place", F.row_number().over(alike))
+                .filter((F.col("_place") > 1) & (F.col("_place") <= missing + 1))
+                .orderBy("CustomerID")
+                .limit(missing)
+                .collect()
+            )
+            for row in apart:
+                nearest = F.when(F.col("CustomerID") == row["CustomerID"], len(cs)).otherwise(nearest)
+                cs.append(cs[row["_cluster"]])
+        label = F.when(F.col("customer_rank") == tier, nearest).otherwise(label)
     return prepared.withColumn("_cluster", label.cast("int")), centers
 
 
@@ -332,7 +364,7 @@ def letter_clusters(clustered: DataFrame, params: Params = DEFAULT) -> DataFrame
             key=lambda r: (-r["mean_revenue"], r["first_id"]),
         )
         for position, r in enumerate(groups):
-            names[(tier, r["_cluster"])] = "Cluster " + _letter(params, t_index * k + position)
+            names[(tier, r["_cluster"])] = "Cluster " + _letter(t_index * k + position)
     mapping = F.lit(None).cast("string")
     for (tier, cluster), name in names.items():
         mapping = F.when(
@@ -341,10 +373,9 @@ def letter_clusters(clustered: DataFrame, params: Params = DEFAULT) -> DataFrame
     return clustered.withColumn("cluster", mapping)
 
 
-def _letter(params: Params, i: int) -> str:
-    if i < len(params.cluster_letters):
-        return params.cluster_letters[i]
-    return f"{i + 1}"
+def _letter(i: int) -> str:
+    """A to Z, then AA, AB and so on."""
+    return (_letter(i // 26 - 1) if i >= 26 else "") + chr(ord("A") + i % 26)
 
 
 def centroids_long(clustered: DataFrame, space: FeatureSpace) -> DataFrame:

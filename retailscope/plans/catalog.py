@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.functions.expressions import timestamp_literal
 from retailscope.config import DEFAULT, Params
 from retailscope.operators import (
     cleaning,
@@ -178,7 +179,7 @@ def churn_labels_as_of(
     """Churn labels recomputed from the lines dated at or before ``judged_at``."""
     t = tables.read_tables(spark, tables_dir)
     lines = t[tables.LINES_TABLE].filter(
-        F.col("TransactionDate") <= F.lit(judged_at).cast("timestamp_ntz")
+        F.col("TransactionDate") <= timestamp_literal(judged_at)
     )
     m = CustomerModel(lines, t[tables.PRODUCTS_TABLE], t[tables.CUSTOMERS_TABLE])
     return m.rhythm_rows.crossJoin(F.broadcast(m.as_of.select("as_of_date"))).select(

@@ -14,6 +14,7 @@ pipeline and a metrics file are saved under the output folder.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -24,6 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.functions.expressions import timestamp_literal
 from retailscope.config import DEFAULT, Params
 from retailscope.operators import consumers
 from retailscope.plans.features import CustomerModel
@@ -78,11 +80,13 @@ def churn_propensity(
     params: Params = DEFAULT,
     seed: int = 11,
 ) -> PropensityResult:
+    """Fits and saves the model; every training gets a folder of its own under ``out_dir``."""
+    out_dir = storage.join(out_dir, uuid.uuid4().hex)
     full = CustomerModel(*_raw(spark, tables_dir), params=params)
     as_of = full.as_of.first()["as_of_date"]
     if as_of is None:
         raise ValueError("no consumer purchase: the cutoff cannot be placed")
-    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(horizon_days)} DAYS")
+    cutoff = timestamp_literal(as_of) - F.expr(f"INTERVAL {int(horizon_days)} DAYS")
 
     lines, products, customers = _raw(spark, tables_dir)
     past = CustomerModel(

@@ -104,7 +104,7 @@ def registered_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_negative_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered lines with a usable price, before the product remap."""
     return registered_transactions(spark, tables_dir).filter(
-        F.col("ProductPrice").isNotNull() & (F.col("ProductPrice") >= 0)
+        cleaning.usable_price()
     )
 
 
@@ -202,7 +202,7 @@ READ_CUSTOMERS_SQL = "SELECT * FROM shop_customers"
 
 FILL_DISCOUNT_SQL = """
 SELECT TransactionID, TransactionDate, CustomerID, ProductID, Quantity,
-       CASE WHEN isnan(ProductPrice) THEN NULL ELSE ProductPrice END AS ProductPrice,
+       ProductPrice,
        COALESCE(CASE WHEN isnan(Discount) THEN NULL ELSE Discount END, 0.0) AS Discount,
        Returned, LoadedAt
 FROM shop_lines
@@ -216,7 +216,7 @@ DROP_NEGATIVE_PRICE_SQL = with_views(
     FEATURE_VIEWS,
     """
 SELECT * FROM repaired_lines
-WHERE CustomerID IS NOT NULL AND ProductPrice IS NOT NULL AND ProductPrice >= 0
+WHERE CustomerID IS NOT NULL AND ProductPrice IS NOT NULL AND NOT isnan(ProductPrice) AND ProductPrice >= 0
 """,
 )
 TRANSACTION_YEAR_SQL = with_views(

@@ -90,6 +90,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_identity(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of a file, or of all files under a folder."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath()), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small marker file, or None when it does not exist."""
     fs, p = _fs(spark, path)
@@ -149,6 +159,7 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 __all__ = [
     "checkpoint_root",
     "exists",
+    "file_identity",
     "join",
     "list_dirs",
     "read_text",

@@ -20,6 +20,10 @@ PRODUCTS_TABLE = "shop_products"
 CUSTOMERS_TABLE = "shop_customers"
 
 
+#: Texts that stand for a missing value in columns other than text.
+_MISSING = ("", "NA", "NaN", "nan", "null")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a parquet table named ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -37,7 +41,7 @@ def _bind(df: DataFrame, schema: StructType) -> DataFrame:
     for field in schema.fields:
         c = F.col(field.name)
         if src_types.get(field.name) == "string" and not isinstance(field.dataType, StringType):
-            c = F.when(~F.trim(c).isin("", "NA", "NaN", "nan", "null"), c)
+            c = F.when(~F.trim(c).isin(*_MISSING), c)
             if isinstance(field.dataType, (LongType, IntegerType)):
                 c = c.cast(DoubleType())
         cols.append(c.cast(field.dataType).alias(field.name))
@@ -88,6 +92,7 @@ def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 # trailing space changes the product category rule.
 _CSV_OPTIONS = {
     "header": "true",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -107,7 +112,8 @@ def _read_csv_strings(spark: SparkSession, path: str, sep: str) -> DataFrame:
 def _to_timestamp_columns(df: DataFrame, names: list[str]) -> DataFrame:
     for name in names:
         if name in df.columns and dict(df.dtypes)[name] == "string":
-            df = df.withColumn(name, F.to_timestamp_ntz(F.trim(F.col(name))))
+            text = F.trim(F.col(name))
+            df = df.withColumn(name, F.to_timestamp_ntz(F.when(~text.isin(*_MISSING), text)))
     return df
 
 

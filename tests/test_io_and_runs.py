@@ -95,13 +95,14 @@ def test_run_resumes_after_a_stop(spark, sf0001):
 
     with pytest.raises(run.StageFailure):
         run.run_churn_segmentation(spark, sf0001, root, before_publish=stop_before_features_marker)
-    clean_dir = run.completed_attempt(spark, root, "clean")
+    folder = run.run_folder(spark, sf0001, root)
+    clean_dir = run.completed_attempt(spark, folder, "clean")
     assert clean_dir is not None
     raw = tables.read_lines(spark, tables.table_path(sf0001, "shop_lines"))
     assert spark.read.parquet(storage.join(clean_dir, "rejected")).count() == (
         cleaning.rejected_lines(raw).count()
     )
-    assert run.completed_attempt(spark, root, "features") is None
+    assert run.completed_attempt(spark, folder, "features") is None
     resumed = run.run_churn_segmentation(spark, sf0001, root).toPandas()
 
     straight = run.run_churn_segmentation(spark, sf0001, storage.work_dir(spark, "test-run")).toPandas()

@@ -159,7 +159,7 @@ def test_approximate_quantiles_and_tiers(spark, sf001):
     by_price = a.sort_values(["total_price", "t"], ascending=[True, False])
     assert by_price.t.is_monotonic_decreasing
     for tier in order:
-        assert abs((a.approx_rank == tier).sum() - (a.customer_rank == tier).sum()) <= 0.01 * n + 1
+        assert abs((a.approx_rank == tier).sum() - (a.customer_rank == tier).sum()) <= 0.01 * n
     differ = a[a.approx_rank != a.customer_rank]
     near = (differ.revenue_position - cut.n10).abs().le(0.01 * n + 1) | (
         differ.revenue_position - cut.n30
