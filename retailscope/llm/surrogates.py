@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдеж
 
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
 _NAME = r"\p{Lu}[\p{Ll}'’-]++"
-#: Patterns in order of preference. Each match contains what HINT looks for.
+#: Patterns in order of preference. Each match contains what one of HINTS looks for.
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     r"(?<=(?:token|key|secret|password|passwd) {0,2}[=:] {0,2}[\"'])[^\"'\s]{6,}+(?=[\"'])",
@@ -63,7 +64,7 @@ PATTERNS = (
 )
 ENTITY = "|".join(PATTERNS)
 _INITIALS = "".join(sorted({t[0] for group in TITLES.values() for t in group}))
-HINT = rf"[@0-9]|[=:] {{0,2}}[\"']|(?=[{_INITIALS}])(?:{_TITLE})\.? \p{{Lu}}"
+HINTS = ("[@0-9]", r"[=:] {0,2}[\"']", rf"(?=[{_INITIALS}])(?:{_TITLE})\.? \p{{Lu}}")
 
 
 class _Draws:
@@ -172,10 +173,12 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     """
     columns = [c for c in documents.columns if c not in ("text", "n_replaced")]
     none = F.array().cast("array<string>")
-    matches = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).otherwise(none)
+    hinted = reduce(lambda a, b: a | b, [F.col("text").rlike(h) for h in HINTS])
+    matches = F.when(hinted, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).otherwise(none)
     found = documents.select(*columns, "text", matches.alias("_found"))
     # A text's surrogates follow from the list of its entities; equal lists are resolved once.
-    lists = storage.stage_table(found.where(F.size("_found") > 0).select("_found").distinct(), "entity-lists")
+    hits = storage.stage_table(found.where(F.size("_found") > 0), "texts-with-entities")
+    lists = hits.select("_found").distinct()
     surrogates = assign_surrogates(lists.select(F.explode("_found").alias("entity")), key)
     resolved = (
         lists.select("_found", F.posexplode("_found").alias("at", "entity"))
@@ -187,7 +190,7 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     rebuilt = F.array_join(
         F.flatten(F.transform(between, lambda part, i: F.array(part, F.coalesce(F.get("_given", i), F.lit(""))))), ""
     )
-    changed = found.where(F.size("_found") > 0).join(resolved, "_found")
+    changed = hits.join(resolved, "_found")
     return (
         changed.select(*columns, rebuilt.alias("text"), F.size("_found").alias("n_replaced"))
         .unionByName(found.where(F.size("_found") == 0).select(*columns, "text", F.lit(0).alias("n_replaced")))
