@@ -83,14 +83,13 @@ def business_buyers(means: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return means.filter(~is_consumer(params))
 
 
-def consumer_transactions(purchases: DataFrame, consumers: DataFrame) -> DataFrame:
-    """Purchase lines of consumers only.
+def consumer_transactions(purchases: DataFrame, business: DataFrame) -> DataFrame:
+    """Purchase lines of consumers only: all lines but those of the business buyers.
 
-    A left-semi join keyed on CustomerID; adaptive execution splits a skewed
-    customer partition of the line side, and the consumer side, one row per
-    customer, is broadcast when its measured size allows.
+    Business buyers are few, so Spark normally broadcasts them by their measured
+    size and the lines stay where they are.
     """
-    return purchases.join(consumers.select("CustomerID"), "CustomerID", "left_semi").select(
+    return purchases.join(business.select("CustomerID"), "CustomerID", "left_anti").select(
         purchases.columns
     )
 

@@ -17,11 +17,14 @@ from retailscope.functions.expressions import (
     SECONDS_PER_DAY,
     epoch_seconds,
     exact_sum,
+    floor_div,
     money,
     month_index,
     month_start,
+    nan_to_null,
     seconds_to_days,
 )
+from retailscope.operators import ranking
 from retailscope.operators.joins import CATALOGUE_BROADCAST_ROWS, join_dimension
 
 
@@ -223,6 +226,114 @@ def unknown_product_lines(clean: DataFrame, raw_products: DataFrame) -> DataFram
     return per_product.join(raw_products.select("ProductID"), "ProductID", "left_anti")
 
 
+def customer_lifetime_value(consumers: DataFrame) -> DataFrame:
+    """What each consumer is expected to spend before leaving.
+
+    ``consumers`` carries customer_rank, churned, since_first_s, since_last_s and
+    ProductPrice_yearly_mean. A churned consumer has no time left; any other has
+    the active time per departure of its tier (null if nobody has left it yet).
+    """
+    left = F.col("churned") == "churned"
+    active_s = F.col("since_first_s") - F.when(left, F.col("since_last_s")).otherwise(0)
+    # One row per tier.
+    tiers = consumers.groupBy("customer_rank").agg(
+        (F.sum(active_s) / F.lit(SECONDS_PER_DAY * 365.0)).alias("active_years"),
+        F.count_if(left).alias("departures"),
+    )
+    remaining = F.when(left, F.lit(0.0)).otherwise(F.try_divide("active_years", "departures"))
+    return (
+        consumers.join(F.broadcast(tiers), "customer_rank")
+        .withColumn("remaining_years", remaining)
+        .select(
+            "CustomerID",
+            "customer_rank",
+            "churned",
+            "ProductPrice_yearly_mean",
+            "remaining_years",
+            (F.col("ProductPrice_yearly_mean") * F.col("remaining_years")).alias("lifetime_value"),
+        )
+    )
+
+
+def yearly_tier_moves(baskets: DataFrame, as_of: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Consumers and revenue by the revenue tier held in one year and in the year before.
+
+    Years are spans of 365 days counted back from the one-row ``as_of``; tiers are
+    ranked anew among the consumers of each year.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("TransactionDate"), F.col("as_of_date"))
+    year = floor_div(micros, F.lit(365 * SECONDS_PER_DAY * 1_000_000)).cast("int")
+    spent = (
+        baskets.crossJoin(F.broadcast(as_of.select("as_of_date")))
+        .groupBy("CustomerID", year.alias("year"))
+        .agg(F.sum("price").alias("spent"))
+    )
+    # One ranking over all years: later blocks of positions belong to earlier values of ``year``.
+    ranked = ranking.exact_positions(spent.withColumn("place", F.struct("year", "spent")), "place").drop("consumers")
+    # One row per year.
+    sizes = ranked.groupBy(F.col("year").alias("_year")).agg(
+        F.count(F.lit(1)).alias("consumers"), (F.min("revenue_position") - 1).alias("_before")
+    )
+    tiers = (
+        ranked.join(F.broadcast(sizes), F.col("year") == F.col("_year"))
+        .withColumn("position", F.col("revenue_position") - F.col("_before"))
+        .withColumns(ranking.cutoff_columns(params=params))
+        .select("CustomerID", "year", "spent", ranking.tier_of("position", "n10", "n30", params).alias("tier"))
+    )
+    # Each year counts once as the present one and once as the year before.
+    roles = F.array(
+        F.struct(F.col("year").alias("years_ago"), F.lit(True).alias("now")),
+        F.struct((F.col("year") - 1).alias("years_ago"), F.lit(False).alias("now")),
+    )
+    pick = lambda value, now: F.max(F.when(F.col("now") == now, F.col(value)))
+    moves = (
+        tiers.select("CustomerID", "spent", "tier", F.inline(roles))
+        .groupBy("CustomerID", "years_ago")
+        .agg(
+            F.coalesce(pick("tier", False), F.lit("none")).alias("tier_before"),
+            F.coalesce(pick("tier", True), F.lit("none")).alias("tier_now"),
+            pick("spent", False).alias("before"),
+            pick("spent", True).alias("now"),
+        )
+    )
+    earliest = sizes.agg(F.max("_year").alias("earliest"))
+    total = lambda c: F.coalesce(F.sum(c).cast("double"), F.lit(0.0))
+    return (
+        moves.crossJoin(F.broadcast(earliest))
+        .where("years_ago >= 0 and years_ago < earliest")
+        .groupBy("years_ago", "tier_before", "tier_now")
+        .agg(
+            F.count(F.lit(1)).alias("consumers"),
+            total("before").alias("revenue_before"),
+            total("now").alias("revenue_now"),
+        )
+    )
+
+
+def municipality_market_report(consumers: DataFrame, clean_customers: DataFrame) -> DataFrame:
+    """Registered customers, consumers, revenue, churn and shop distance per town.
+
+    Town names are compared without case and outer spaces. Customers without a
+    town and consumers missing from the customer file share the row of null.
+    """
+    name = F.lower(F.trim("municipality"))
+    near = nan_to_null("distance")
+    registered = clean_customers.select(
+        "CustomerID", F.when(name != "", name).alias("municipality"), F.when(near >= 0, near).alias("distance")
+    )
+    rows = registered.withColumn("registered", F.lit(1)).join(
+        consumers.select("CustomerID", "total_price", "churned"), "CustomerID", "full"
+    )
+    return rows.groupBy("municipality").agg(
+        F.count("registered").alias("registered"),
+        F.count("churned").alias("consumers"),
+        F.coalesce(exact_sum("total_price"), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.col("churned") == "churned").alias("churned"),
+        F.try_divide(F.count_if(F.col("churned") == "churned"), F.count("churned")).alias("churn_rate"),
+        F.avg("distance").alias("mean_distance"),
+    )
+
+
 # Reference SQL (DuckDB) bodies; the views they read are defined with the
 # feature job and composed in ``retailscope.plans.catalog``.
 CHURN_RATE_BY_TIER_BODY = """
@@ -250,7 +361,7 @@ WITH lines AS (
          TransactionID, Quantity, ProductPrice, false AS anon FROM clean_lines
   UNION ALL
   SELECT CAST(date_trunc('month', TransactionDate) AS DATE), NULL, TransactionID, Quantity,
-         ProductPrice, true FROM repaired_lines WHERE CustomerID IS NULL)
+         NULL, true FROM repaired_lines WHERE CustomerID IS NULL)
 SELECT month,
        count(*) FILTER (WHERE NOT anon AND Quantity > 0) AS purchase_lines,
        count(*) FILTER (WHERE NOT anon AND Quantity < 0) AS return_lines,

@@ -116,7 +116,7 @@ def spend_totals(partials: DataFrame) -> DataFrame:
     """Per customer: revenue, lines, discounts and distinct baskets."""
     return partials.groupBy("CustomerID").agg(
         F.sum("price").cast("double").alias("total_price"),
-        (F.sum("price") / F.sum("lines")).cast("double").alias("price_per_transaction"),
+        (F.sum("price").cast("double") / F.sum("lines")).alias("price_per_transaction"),
         F.sum("lines").alias("number_transactions"),
         F.sum("discount").cast("double").alias("total_discount"),
         F.sum("discounted_lines").cast("long").alias("number_discounts"),
@@ -124,8 +124,20 @@ def spend_totals(partials: DataFrame) -> DataFrame:
     )
 
 
-def rhythm_features(stats: DataFrame) -> DataFrame:
-    """Day-based rhythm columns from ``rhythm_stats`` (needs no as-of date).
+def activity_spans(times: DataFrame) -> DataFrame:
+    """Per customer: number of distinct times, first and last one. Needs no ordering of the times."""
+    spans = times.groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("number_of_days"),
+        F.min("TransactionDate").alias("first_day"),
+        F.max("TransactionDate").alias("last_day"),
+    )
+    return spans.withColumns(
+        {"first_sec": epoch_seconds("first_day"), "last_sec": epoch_seconds("last_day")}
+    )
+
+
+def usual_gap(spans: DataFrame) -> DataFrame:
+    """Adds the active period and the usual gap, from the span and the number of distinct times.
 
     avg_days_between = period / max(n - 1, 1) - 1 day, floored to a second;
     its exact value is kept as the fraction avg_gap_num / avg_gap_den seconds
@@ -134,12 +146,20 @@ def rhythm_features(stats: DataFrame) -> DataFrame:
     span = F.col("last_sec") - F.col("first_sec")
     k = gap_divisor("number_of_days")
     num = span + F.lit(SECONDS_PER_DAY) - k * F.lit(SECONDS_PER_DAY)
-    return stats.withColumns(
+    return spans.withColumns(
         {
             "period_days": seconds_to_days(span + F.lit(SECONDS_PER_DAY)),
             "avg_gap_num": num,
             "avg_gap_den": k,
             "avg_days_between": seconds_to_days(floor_div(num, k)),
+        }
+    )
+
+
+def rhythm_features(stats: DataFrame) -> DataFrame:
+    """Day-based rhythm columns from ``rhythm_stats`` (needs no as-of date)."""
+    return usual_gap(stats).withColumns(
+        {
             "median_days_between": seconds_to_days(F.floor("median_gap_s")),
             "max_days_between": seconds_to_days("max_gap_s"),
             "min_days_between": seconds_to_days("min_gap_s"),

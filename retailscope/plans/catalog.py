@@ -3,8 +3,9 @@
 Each function takes a SparkSession and the folder holding shop_lines,
 shop_products and shop_customers (parquet) and returns the job's result as a
 DataFrame. Jobs that must fit a model (segmentation) or maintain state
-(incremental and streaming jobs) run those steps when called; all others are
-lazy plans. ``*_SQL`` constants state the same results in SQL over the three
+(incremental and streaming jobs) run those steps when called. Jobs in which
+several branches read the table of baskets write that table when called; all
+others are lazy plans. ``*_SQL`` constants state the same results in SQL over the three
 raw tables, used by the tests as an independent check.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from retailscope.functions.expressions import timestamp_literal
 from retailscope.config import DEFAULT, Params
 from retailscope.operators import (
+    churn_history,
     cleaning,
     consumers,
     ranking,
@@ -28,16 +30,19 @@ from retailscope.operators.sqltext import with_views
 from retailscope.plans.features import FEATURE_VIEWS, CustomerModel
 from retailscope.plans.segments import SegmentModel, segment_revenue_at_risk as at_risk_of
 from retailscope.plans.segments import segment_profiles as profiles_of
-from retailscope.sources import tables
+from retailscope.sources import storage, tables
 
 # Past judgement date used by the back-testing job unless another is given.
 DEFAULT_BACKTEST_DATE = dt.datetime(2016, 12, 31)
 
 
-def model(spark: SparkSession, tables_dir: str, params: Params = DEFAULT) -> CustomerModel:
+def model(
+    spark: SparkSession, tables_dir: str, params: Params = DEFAULT, stage: bool = True
+) -> CustomerModel:
+    """``stage=False`` suits jobs that read each intermediate table once."""
     t = tables.read_tables(spark, tables_dir)
     return CustomerModel(
-        t[tables.LINES_TABLE], t[tables.PRODUCTS_TABLE], t[tables.CUSTOMERS_TABLE], params
+        t[tables.LINES_TABLE], t[tables.PRODUCTS_TABLE], t[tables.CUSTOMERS_TABLE], params, stage=stage
     )
 
 
@@ -84,26 +89,26 @@ def purchases_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).yearly.withColumn(
+    return model(spark, tables_dir, stage=False).yearly.withColumn(
         "yearly_price", F.col("yearly_price").cast("double")
     )
 
 
 def yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).means
+    return model(spark, tables_dir, stage=False).means
 
 
 def consumer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).consumer_ids
+    return model(spark, tables_dir, stage=False).consumer_ids
 
 
 def business_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return consumers.business_buyers(model(spark, tables_dir).means)
+    return consumers.business_buyers(model(spark, tables_dir, stage=False).means)
 
 
 def consumer_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = model(spark, tables_dir)
-    return consumers.consumer_transactions(m.purchases, m.consumer_ids)
+    m = model(spark, tables_dir, stage=False)
+    return consumers.consumer_transactions(m.purchases, m.business_ids)
 
 
 # Rhythm and churn ------------------------------------------------------------
@@ -132,35 +137,49 @@ def gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spend_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "total_price", "price_per_transaction", "number_transactions")
+    return model(spark, tables_dir).consumer_spend.select(
+        "CustomerID", "total_price", "price_per_transaction", "number_transactions"
+    )
 
 
 def activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "first_day", "last_day", "period_days")
+    return model(spark, tables_dir).spans.select(
+        "CustomerID", "first_day", "last_day", "period_days"
+    )
 
 
 def distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "number_of_days", "unique_transactions")
+    m = model(spark, tables_dir)
+    baskets = m.consumer_spend.select("CustomerID", "unique_transactions")
+    return m.spans.join(baskets, "CustomerID").select(
+        "CustomerID", "number_of_days", "unique_transactions"
+    )
 
 
 def discount_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "total_discount", "number_discounts")
+    return model(spark, tables_dir).consumer_spend.select(
+        "CustomerID", "total_discount", "number_discounts"
+    )
 
 
 def average_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "avg_days_between")
+    return model(spark, tables_dir).spans.select("CustomerID", "avg_days_between")
 
 
 def recency_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "since_last", "since_first")
+    return model(spark, tables_dir).recency.select("CustomerID", "since_last", "since_first")
 
 
 def activity_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "transactions_over_time", "revenue_over_time")
+    m = model(spark, tables_dir)
+    rows = m.consumer_spend.join(m.spans.select("CustomerID", "period_days"), "CustomerID")
+    return rhythm.with_activity_rates(rows).select(
+        "CustomerID", "transactions_over_time", "revenue_over_time"
+    )
 
 
 def churn_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _rows(spark, tables_dir, "churned")
+    return model(spark, tables_dir).recency.select("CustomerID", "churned")
 
 
 def churn_labels_median_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +201,7 @@ def churn_labels_as_of(
         F.col("TransactionDate") <= timestamp_literal(judged_at)
     )
     m = CustomerModel(lines, t[tables.PRODUCTS_TABLE], t[tables.CUSTOMERS_TABLE])
-    return m.rhythm_rows.crossJoin(F.broadcast(m.as_of.select("as_of_date"))).select(
+    return m.recency.crossJoin(F.broadcast(m.as_of.select("as_of_date"))).select(
         "CustomerID", "as_of_date", "churned"
     )
 
@@ -201,7 +220,7 @@ def approx_gap_medians(spark: SparkSession, tables_dir: str, accuracy: int = 100
 
 
 def tier_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.tier_cutoffs(model(spark, tables_dir).consumer_ids)
+    return ranking.tier_cutoffs(model(spark, tables_dir, stage=False).consumer_ids)
 
 
 def revenue_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,8 +256,8 @@ def product_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumer_lines_with_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     from retailscope.operators import affinity
 
-    m = model(spark, tables_dir)
-    lines = consumers.consumer_transactions(m.purchases, m.consumer_ids)
+    m = model(spark, tables_dir, stage=False)
+    lines = consumers.consumer_transactions(m.purchases, m.business_ids)
     return affinity.lines_with_products(lines, m.seasons)
 
 
@@ -317,6 +336,55 @@ def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.returns_by_product(cleaning.clean_transactions(_raw_lines(spark, tables_dir)))
 
 
+# Outlook: how churn and value develop ------------------------------------------------
+
+
+def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    monthly = churn_history.monthly_purchases(model(spark, tables_dir).purchases)
+    return storage.stage_table(monthly, "monthly-purchases")
+
+
+def churn_rate_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_history.churn_rate_history(_monthly(spark, tables_dir))
+
+
+def churn_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return churn_history.churn_rate_by_cohort(_monthly(spark, tables_dir))
+
+
+def churn_rule_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    factors: tuple[float, ...] = (1.0, 1.5, 2.0, 3.0),
+    days: int = 180,
+) -> DataFrame:
+    """Labels of ``days`` before the end of the data against who bought in those days."""
+    m = model(spark, tables_dir)
+    cutoff = m.as_of.select((F.col("as_of_date") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("cutoff"))
+    known = m.purchases.crossJoin(F.broadcast(cutoff))
+    past = CustomerModel(given_clean=known.where("TransactionDate <= cutoff").drop("cutoff"))
+    later = known.where("TransactionDate > cutoff").select("CustomerID").distinct()
+    return churn_history.churn_rule_backtest(past.recency, later, factors)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    rows = m.recency.join(m.tiered.select("CustomerID", "customer_rank"), "CustomerID")
+    return reports.customer_lifetime_value(rows.join(m.means, "CustomerID"))
+
+
+def yearly_tier_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    baskets = m.partials.join(m.consumer_ids, "CustomerID", "left_semi")
+    return reports.yearly_tier_moves(baskets, m.as_of, m.params)
+
+
+def municipality_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model(spark, tables_dir)
+    rows = m.recency.join(m.consumer_spend.select("CustomerID", "total_price"), "CustomerID")
+    return reports.municipality_market_report(rows, m.clean_customers)
+
+
 # Segmentation -------------------------------------------------------------------
 
 
@@ -380,6 +448,58 @@ TIER_REVENUE_SHARE_SQL = _sql(reports.TIER_REVENUE_SHARE_BODY)
 CUSTOMERS_WITHOUT_PROFILE_SQL = _sql(reports.CUSTOMERS_WITHOUT_PROFILE_BODY)
 UNKNOWN_PRODUCT_LINES_SQL = _sql(reports.UNKNOWN_PRODUCT_LINES_BODY)
 
+CUSTOMER_LIFETIME_VALUE_SQL = _sql("""
+WITH valued AS (
+  SELECT r.CustomerID, t.customer_rank, l.churned, m.ProductPrice_yearly_mean,
+         since_first - CASE WHEN l.churned = 'churned' THEN since_last ELSE 0 END AS active_days
+  FROM consumer_rhythm r JOIN revenue_tiers t USING (CustomerID)
+  JOIN churn_labels l USING (CustomerID) JOIN yearly_means m USING (CustomerID)),
+tier_years AS (
+  SELECT customer_rank,
+         sum(active_days) / 365 / nullif(count(*) FILTER (churned = 'churned'), 0) AS years
+  FROM valued GROUP BY 1),
+remaining AS (
+  SELECT v.*, CASE WHEN churned = 'churned' THEN 0 ELSE years END AS remaining_years
+  FROM valued v JOIN tier_years USING (customer_rank))
+SELECT CustomerID, customer_rank, churned, ProductPrice_yearly_mean, remaining_years,
+       ProductPrice_yearly_mean * remaining_years AS lifetime_value
+FROM remaining
+""")
+YEARLY_TIER_MOVES_SQL = _sql("""
+WITH spent AS (
+  SELECT CustomerID,
+         CAST((epoch_us(as_of_date) - epoch_us(TransactionDate)) // 31536000000000 AS INTEGER) AS y,
+         CAST(sum(CAST(ProductPrice AS DECIMAL(38, 10))) AS DOUBLE) AS spent
+  FROM consumer_lines CROSS JOIN as_of GROUP BY 1, 2),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY y ORDER BY spent DESC, CustomerID) AS place,
+         count(*) OVER (PARTITION BY y) AS n
+  FROM spent),
+tiers AS (
+  SELECT CustomerID, y, spent,
+         CASE WHEN place <= round_even(n * 0.10, 0) THEN 'top10'
+              WHEN place <= round_even(n * 0.30, 0) THEN 'top30' ELSE 'top60' END AS tier
+  FROM placed),
+moves AS (
+  SELECT COALESCE(now.y, before.y - 1) AS years_ago, COALESCE(before.tier, 'none') AS tier_before,
+         COALESCE(now.tier, 'none') AS tier_now, before.spent AS spent_before, now.spent AS spent_now
+  FROM tiers AS before FULL JOIN tiers AS now
+    ON before.CustomerID = now.CustomerID AND before.y = now.y + 1)
+SELECT years_ago, tier_before, tier_now, count(*) AS consumers,
+       COALESCE(sum(spent_before), 0) AS revenue_before, COALESCE(sum(spent_now), 0) AS revenue_now
+FROM moves WHERE years_ago >= 0 AND years_ago < (SELECT max(y) FROM tiers) GROUP BY 1, 2, 3
+""")
+MUNICIPALITY_MARKET_REPORT_SQL = _sql("""
+WITH buyers AS (
+  SELECT CustomerID, total_price, churned FROM consumer_rhythm JOIN churn_labels USING (CustomerID))
+SELECT nullif(lower(trim(c.municipality)), '') AS municipality, count(c.CustomerID) AS registered,
+       count(b.CustomerID) AS consumers, COALESCE(sum(b.total_price), 0) AS revenue,
+       count(*) FILTER (b.churned = 'churned') AS churned,
+       count(*) FILTER (b.churned = 'churned') / nullif(count(b.CustomerID), 0) AS churn_rate,
+       avg(c.distance) FILTER (c.distance >= 0 AND NOT isnan(c.distance)) AS mean_distance
+FROM clean_customers c FULL JOIN buyers b USING (CustomerID) GROUP BY 1
+""")
+
 # The customer features as a view, shared by the segmentation SQL below.
 _SEGMENT_VIEWS_BODY = """
 , seg_in AS (

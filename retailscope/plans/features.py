@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.config import DEFAULT, Params
+from retailscope.functions.expressions import money
 from retailscope.operators import affinity, cleaning, consumers, ranking, rhythm
 from retailscope.operators.sqltext import with_views
 from retailscope.sources import storage
@@ -61,7 +62,7 @@ class CustomerModel:
     Each property is a DataFrame definition. Two intermediate tables are read
     by several branches of the job, so they are staged (written once as
     parquet under the checkpoint folder) when first needed: the per-basket
-    partials and the per-purchaser rows. Everything else runs lazily.
+    partials and the per-consumer rows. Everything else runs lazily.
     Inputs are either raw tables or already cleaned ones (``given_clean*``,
     as written by the cleaning stage). ``partials`` / ``quantities`` may be
     given directly: incremental and streaming updates maintain them.
@@ -111,7 +112,17 @@ class CustomerModel:
 
     @cached_property
     def yearly(self) -> DataFrame:
-        return consumers.yearly_totals(self.partials)
+        if self.stage or self.given_partials is not None:
+            return consumers.yearly_totals(self.partials)
+        # A single reader sums the lines themselves; no table of baskets is needed.
+        return consumers.yearly_totals(
+            self.purchases.select(
+                "CustomerID",
+                "TransactionDate",
+                money("ProductPrice").alias("price"),
+                F.col("Quantity").alias("quantity"),
+            )
+        )
 
     @cached_property
     def means(self) -> DataFrame:
@@ -121,30 +132,45 @@ class CustomerModel:
     def consumer_ids(self) -> DataFrame:
         return consumers.consumer_ids(self.means, self.params)
 
+    @cached_property
+    def business_ids(self) -> DataFrame:
+        return consumers.business_buyers(self.means, self.params).select("CustomerID")
+
     @cached_property
     def times(self) -> DataFrame:
         return rhythm.purchase_times(self.partials)
 
     @cached_property
-    def purchaser_rows(self) -> DataFrame:
-        """Every customer with a purchase: spend, rhythm and yearly means."""
-        spend = rhythm.spend_totals(self.partials)
-        stats = rhythm.rhythm_stats(self.times)
-        rows = spend.join(stats.drop("lines"), "CustomerID").join(self.means, "CustomerID")
-        return self._staged(rhythm.rhythm_features(rows), "purchaser-rows")
+    def consumer_rows(self) -> DataFrame:
+        """Consumers with spend, rhythm and yearly means.
+
+        Business buyers, whose histories are the longest, are left out before
+        gaps are ordered.
+        """
+        times = self.times.join(self.consumer_ids, "CustomerID", "left_semi")
+        stats = rhythm.rhythm_stats(times).drop("lines")
+        rows = self.consumer_spend.join(stats, "CustomerID")
+        return self._staged(rhythm.rhythm_features(rows), "consumer-rows")
 
     @cached_property
-    def consumer_rows(self) -> DataFrame:
-        return self.purchaser_rows.filter(consumers.is_consumer(self.params))
+    def spans(self) -> DataFrame:
+        """Consumers with their first and last purchase and usual gap (no ordering of purchases)."""
+        spans = rhythm.activity_spans(self.times).join(self.consumer_ids, "CustomerID", "left_semi")
+        return rhythm.usual_gap(spans)
 
     @cached_property
     def as_of(self) -> DataFrame:
-        return rhythm.as_of_date(self.consumer_rows)
+        return rhythm.as_of_date(self.spans)
+
+    @cached_property
+    def recency(self) -> DataFrame:
+        """``spans`` with recency and the churn label."""
+        return rhythm.with_churn(rhythm.with_recency(self.spans, self.as_of), self.params)
 
     @cached_property
     def rhythm_rows(self) -> DataFrame:
         """Consumers with recency, rates and the churn label."""
-        rows = rhythm.with_recency(self.consumer_rows, self.as_of)
+        rows = rhythm.with_recency(self.consumer_rows, rhythm.as_of_date(self.consumer_rows))
         rows = rhythm.with_activity_rates(rows)
         return rhythm.with_churn(rows, self.params)
 
@@ -195,10 +221,11 @@ class CustomerModel:
     def features(self) -> DataFrame:
         """The 29-column customer features table (unordered)."""
         demographics = self.clean_customers.select("CustomerID", "distance", "age", "is_male")
+        tiers = ranking.revenue_tiers(
+            self.consumer_rows.select("CustomerID", "total_price"), self.params, self.staged_paths
+        )
         rows = (
-            self.rhythm_rows.join(
-                self.tiered.select("CustomerID", "customer_rank"), "CustomerID"
-            )
+            self.rhythm_rows.join(tiers.select("CustomerID", "customer_rank"), "CustomerID")
             .join(demographics, "CustomerID", "left")
             .join(self.favourites, "CustomerID", "left")
         )

@@ -92,7 +92,7 @@ def churn_propensity(
     past = CustomerModel(
         lines.filter(F.col("TransactionDate") <= cutoff), products, customers, params
     )
-    later = consumers.consumer_transactions(full.purchases, full.consumer_ids).filter(
+    later = consumers.consumer_transactions(full.purchases, full.business_ids).filter(
         F.col("TransactionDate") > cutoff
     )
     active_after = later.select("CustomerID").distinct().withColumn("_active", F.lit(1))

@@ -179,7 +179,7 @@ def churn_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rhythm rule alone, before the grace rule for recent single-day buyers."""
     m = catalog.model(spark, tables_dir)
     no_grace = dataclasses.replace(m.params, grace_days=0)
-    rows = m.rhythm_rows.drop("churned")
+    rows = m.recency.drop("churned")
     return rhythm.with_churn(rows, no_grace).select("CustomerID", "churned")
 
 

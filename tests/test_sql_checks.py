@@ -9,6 +9,12 @@ from retailscope.operators import cleaning, consumers, rhythm
 from retailscope.plans import catalog, features, steps
 
 CHECKS = {
+    "customer_lifetime_value": (catalog.customer_lifetime_value, catalog.CUSTOMER_LIFETIME_VALUE_SQL),
+    "yearly_tier_moves": (catalog.yearly_tier_moves, catalog.YEARLY_TIER_MOVES_SQL),
+    "municipality_market_report": (
+        catalog.municipality_market_report,
+        catalog.MUNICIPALITY_MARKET_REPORT_SQL,
+    ),
     "clean_transactions": (catalog.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
     "anonymous_sales": (catalog.anonymous_sales, cleaning.ANONYMOUS_SALES_SQL),
     "clean_products": (catalog.clean_products, cleaning.CLEAN_PRODUCTS_SQL),
