@@ -66,18 +66,32 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, per_language: int = 400, steps: int = 150) -> LanguageModel:
-    """Fits the classifiers to at most ``per_language`` texts of each value of ``lang``.
+    """Fits the classifiers to at most ``per_language`` different texts of each value of ``lang``.
 
-    Texts are chosen by a hash of their content, so that row order and
-    partitioning do not matter. Rows with a null lang or text are left out. Only
-    the profiles of this sample, of fixed size, reach the driver.
+    The texts with the smallest content hashes are taken, so that row order,
+    partitioning and copies do not matter. The hashes alone are ranked; only the
+    chosen texts move. Rows with a null lang or text are left out. Only the
+    profiles of this sample, of fixed size, reach the driver.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    texts = labelled.where("lang is not null and text is not null").select(
+        "lang", "text", F.xxhash64("text").alias("place")
+    )
+    order = Window.partitionBy("lang").orderBy("place")
+    last = (
+        texts.select("lang", "place")
+        .distinct()
+        .withColumn("n", F.row_number().over(order))
+        .where(F.col("n") <= per_language)
+        .groupBy("lang")
+        .agg(F.max("place").alias("last"))
+        .collect()
+    )
+    limits = labelled.sparkSession.createDataFrame(last, "lang string, last long")  # a row per language
     sample = (
-        labelled.where("lang is not null and text is not null")
-        .select("lang", "text")
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
+        texts.join(F.broadcast(limits), "lang")
+        .where("place <= last")
+        .groupBy("lang", "place")
+        .agg(F.min("text").alias("text"))
         .select("lang", "text")
     )
 
