@@ -64,8 +64,9 @@ class CustomerModel:
     parquet under the checkpoint folder) when first needed: the per-basket
     partials and the per-consumer rows. Everything else runs lazily.
     Inputs are either raw tables or already cleaned ones (``given_clean*``,
-    as written by the cleaning stage). ``partials`` / ``quantities`` may be
-    given directly: incremental and streaming updates maintain them.
+    as written by the cleaning stage). ``partials`` / ``quantities`` and the
+    finished ``consumer_rows`` / ``favourites`` may be given directly:
+    incremental and streaming updates maintain them.
     ``stage=False`` keeps every table lazy (one plan, recomputed per branch).
     """
 
@@ -75,6 +76,8 @@ class CustomerModel:
     params: Params = DEFAULT
     given_partials: DataFrame | None = None
     given_quantities: DataFrame | None = None
+    given_consumer_rows: DataFrame | None = None
+    given_favourites: DataFrame | None = None
     given_clean: DataFrame | None = None
     given_clean_products: DataFrame | None = None
     given_clean_customers: DataFrame | None = None
@@ -89,7 +92,7 @@ class CustomerModel:
         storage.remove_created(self.raw_session(), self.staged_paths)
 
     def raw_session(self):
-        for df in (self.raw_lines, self.given_partials, self.given_clean):
+        for df in (self.raw_lines, self.given_partials, self.given_clean, self.given_consumer_rows):
             if df is not None:
                 return df.sparkSession
         raise ValueError("the model has no input table")
@@ -147,6 +150,8 @@ class CustomerModel:
         Business buyers, whose histories are the longest, are left out before
         gaps are ordered.
         """
+        if self.given_consumer_rows is not None:
+            return self.given_consumer_rows
         times = self.times.join(self.consumer_ids, "CustomerID", "left_semi")
         stats = rhythm.rhythm_stats(times).drop("lines")
         rows = self.consumer_spend.join(stats, "CustomerID")
@@ -209,6 +214,8 @@ class CustomerModel:
 
     @cached_property
     def favourites(self) -> DataFrame:
+        if self.given_favourites is not None:
+            return self.given_favourites
         return affinity.favourite_profile(self.mix)
 
     @cached_property
@@ -232,6 +239,16 @@ class CustomerModel:
         return rows.select(FEATURE_COLUMNS)
 
 
+def replace_customers(previous: DataFrame | None, changed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``previous`` with the rows of the ``changed`` customers replaced by ``rows``.
+
+    Updates, inserts and deletes: a changed customer without a new row is dropped.
+    """
+    if previous is None:
+        return rows
+    return previous.join(changed, "CustomerID", "left_anti").unionByName(rows)
+
+
 def ordered_features(features: DataFrame) -> DataFrame:
     """Features in descending revenue order, ties by CustomerID (a global sort for writing)."""
     return features.orderBy(F.col("total_price").desc(), F.col("CustomerID").asc())

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from retailscope.operators import cleaning
+from retailscope.operators import cleaning, consumers
 from retailscope.plans import incremental, run
 from retailscope.plans.catalog import model
 from retailscope.plans.features import FEATURE_COLUMNS, ordered_features
@@ -127,13 +127,22 @@ def test_incremental_runs_equal_the_batch_job(spark, sf0001):
     assert incremental.last_cutoff(spark, state) == cutoffs[-1]
 
 
-def test_incremental_run_reads_only_new_loads(spark, sf0001):
+def test_incremental_run_recomputes_only_customers_with_new_lines(spark, sf0001):
     state = storage.work_dir(spark, "test-incremental")
-    cutoffs = incremental.load_cutoffs(spark, sf0001, runs=2)
-    incremental.update_features(spark, sf0001, state, cutoffs[0])
-    first = incremental.current_features(spark, state).count()
-    incremental.update_features(spark, sf0001, state, cutoffs[0])
-    assert incremental.current_features(spark, state).count() == first
-    lines = tables.read_lines(spark, tables.table_path(sf0001, "shop_lines"))
-    later = lines.filter(F.col("LoadedAt") > F.lit(cutoffs[0]).cast("timestamp_ntz")).count()
-    assert later > 0
+    cutoffs = incremental.load_cutoffs(spark, sf0001, runs=6)
+    incremental.update_features(spark, sf0001, state, cutoffs[-2])
+    # Marks every stored customer row with an impossible count, made up for the test.
+    (run_id,) = storage.list_dirs(spark, storage.join(state, "customers"))
+    rows_path = storage.join(state, "customers", run_id, "rows")
+    marked = spark.read.parquet(rows_path).withColumn("number_transactions", F.lit(-1).cast("long"))
+    held = spark.createDataFrame(marked.collect(), marked.schema)
+    tables.write_parquet(held, rows_path)
+    got = incremental.update_features(spark, sf0001, state, cutoffs[-1])
+
+    old = {r.CustomerID for r in got.filter("number_transactions = -1").collect()}
+    new = {r.CustomerID for r in got.filter("number_transactions > 0").collect()}
+    later = model(spark, sf0001).raw_lines.filter(F.col("LoadedAt") > F.lit(cutoffs[-2]).cast("timestamp_ntz"))
+    bought = consumers.purchases_only(cleaning.clean_transactions(later))
+    touched = {r.CustomerID for r in bought.select("CustomerID").distinct().collect()}
+    assert old and new
+    assert not old & touched and new <= touched
