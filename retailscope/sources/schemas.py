@@ -75,3 +75,22 @@ CLEAN_CUSTOMERS = StructType(
         StructField("is_male", IntegerType()),
     ]
 )
+
+# The customer features table, in column order.
+FEATURES = StructType(
+    [StructField("CustomerID", LongType())]
+    + [StructField(n, DoubleType()) for n in ("total_price", "price_per_transaction")]
+    + [StructField(n, LongType()) for n in ("number_transactions", "number_of_days")]
+    + [StructField(f"{n}_days_between", DoubleType()) for n in ("median", "max", "min")]
+    + [StructField("unique_transactions", LongType()), StructField("total_discount", DoubleType())]
+    + [StructField("number_discounts", LongType())]
+    + [StructField(n, DoubleType()) for n in ("avg_days_between", "since_last", "since_first")]
+    + [StructField(n, DoubleType()) for n in ("transactions_over_time", "revenue_over_time")]
+    + [StructField(n, DoubleType()) for n in ("ProductPrice_yearly_mean", "Quantity_yearly_mean")]
+    + [StructField(n, DoubleType()) for n in ("distance", "age")]
+    + [StructField("is_male", IntegerType())]
+    + [StructField(n, StringType()) for n in ("customer_rank", "churned")]
+    + [StructField(f"most_purchased_{n}", StringType()) for n in ("season", "product_type")]
+    + [StructField(f"most_Brand_{n}", StringType()) for n in ("premium", "internal")]
+    + [StructField("most_purchased_colection", StringType()), StructField("count_idxmax", LongType())]
+)

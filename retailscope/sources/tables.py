@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructType
 
 from retailscope.sources import schemas
 
@@ -20,8 +20,11 @@ PRODUCTS_TABLE = "shop_products"
 CUSTOMERS_TABLE = "shop_customers"
 
 
-#: Texts that stand for a missing value in columns other than text.
-_MISSING = ("", "NA", "NaN", "nan", "null")
+#: Fields that stand for a missing value in delivered CSV files.
+_MISSING = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "n/a", "nan", "null",
+)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,9 +35,9 @@ def table_path(tables_dir: str, name: str) -> str:
 def _bind(df: DataFrame, schema: StructType) -> DataFrame:
     """Cast each column to its declared type.
 
-    Text values 'NaN', 'NA', 'null' and blanks become null for non-text
-    columns; integral identifiers that arrive as text such as '123.0' are cast
-    through double, which ANSI mode requires.
+    Texts that mark a missing value become null for non-text columns; integral
+    identifiers that arrive as text such as '123.0' are cast through an exact
+    decimal, which ANSI mode requires.
     """
     src_types = dict(df.dtypes)
     cols = []
@@ -43,7 +46,7 @@ def _bind(df: DataFrame, schema: StructType) -> DataFrame:
         if src_types.get(field.name) == "string" and not isinstance(field.dataType, StringType):
             c = F.when(~F.trim(c).isin(*_MISSING), c)
             if isinstance(field.dataType, (LongType, IntegerType)):
-                c = c.cast(DoubleType())
+                c = c.cast(DecimalType(30, 6))
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(cols)
 
@@ -109,6 +112,14 @@ def _read_csv_strings(spark: SparkSession, path: str, sep: str) -> DataFrame:
     )
 
 
+def _read_delivery(spark: SparkSession, path: str, sep: str, multi_line: bool) -> DataFrame:
+    """A delivered CSV file as text, with marks of missing values as null in every column."""
+    reader = spark.read.options(**_CSV_OPTIONS).option("sep", sep).option("multiLine", multi_line)
+    df = reader.csv(path)
+    fields = [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+    return df.select([F.when(~c.isin(*_MISSING), c).alias(n) for c, n in zip(fields, df.columns)])
+
+
 def _to_timestamp_columns(df: DataFrame, names: list[str]) -> DataFrame:
     for name in names:
         if name in df.columns and dict(df.dtypes)[name] == "string":
@@ -122,7 +133,7 @@ def read_lines_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
     A file without LoadedAt gets a null load time.
     """
-    df = _read_csv_strings(spark, path, sep)
+    df = _read_delivery(spark, path, sep, multi_line=False)  # numbers and dates only
     if "LoadedAt" not in df.columns:
         df = df.withColumn("LoadedAt", F.lit(None).cast("string"))
     df = _to_timestamp_columns(df, ["TransactionDate", "LoadedAt"])
@@ -131,12 +142,12 @@ def read_lines_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 def read_products_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Product catalogue from a semicolon-separated file with a header."""
-    return _bind(_read_csv_strings(spark, path, sep), schemas.RAW_PRODUCTS)
+    return _bind(_read_delivery(spark, path, sep, multi_line=True), schemas.RAW_PRODUCTS)
 
 
 def read_customers_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Customer file from a semicolon-separated file, bound by position."""
-    raw = _read_csv_strings(spark, path, sep)
+    raw = _read_delivery(spark, path, sep, multi_line=True)
     if len(raw.columns) == 6:
         raw = raw.toDF(*[f.name for f in schemas.RAW_CUSTOMERS.fields])
         raw = _to_timestamp_columns(raw, ["CR_DATE"])
@@ -157,10 +168,10 @@ def read_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return _bind(df, schema)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header, whitespace kept."""
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``df`` to ``path`` as CSV with a header, whitespace kept."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .options(**_CSV_OPTIONS)
         .option("emptyValue", '""')
         .csv(path)
