@@ -49,10 +49,21 @@ ALPHABETS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдеж
 
 _TITLE = "|".join(t for group in TITLES.values() for t in group)
 _NAME = r"\p{Lu}[\p{Ll}'’-]++"
+# A label in any case, its closing quote if it has one, and the sign before the value.
+_SIGN = r"[\"']? {0,2}[=:] {0,2}"
+_QUOTED = rf"(?<=(?i:token|key|secret|password|passwd){_SIGN}[\"'])[^\"'\s]{{6,}}+(?=[\"'])"
+# Without quotes, any value of a password counts, but no function call. Other labels also stand before plain
+# words ("the key: patience"), so their values need a digit or the length of a generated secret.
+_KEY = r"(?i:token|secret|(?<!\p{L})key|(?:api|access|auth|private)key)|Key"
+_BARE = (
+    rf"(?:(?<=(?i:password|passwd){_SIGN})(?=[^\"'\s\p{{L}}\p{{N}}]*+[\p{{L}}\p{{N}}])"
+    rf"|(?<=(?:{_KEY}){_SIGN})(?=[^\"'\s0-9]*+[0-9]|[A-Za-z+/=-]{{20}}))"
+    r"(?![\p{L}_.]++[(\[])[^\"'\s]{6,}?(?=[.,;:!?)\]}>]{0,3}+(?:[\s\"'<]|\z)|[&,;][\w.-]{1,40}[=:])"
+)
 #: Patterns in order of preference. Each match contains what one of HINTS looks for.
 PATTERNS = (
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    r"(?<=(?:token|key|secret|password|passwd) {0,2}[=:] {0,2}[\"'])[^\"'\s]{6,}+(?=[\"'])",
+    rf"(?<=[=:\"' ])(?<=[=:] {{0,2}}[\"']?)(?:{_QUOTED}|{_BARE})",
     r"(?<![\p{L}\p{N}])(?=[a-fA-F]{0,31}[0-9])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
@@ -64,7 +75,7 @@ PATTERNS = (
 )
 ENTITY = "|".join(PATTERNS)
 _INITIALS = "".join(sorted({t[0] for group in TITLES.values() for t in group}))
-HINTS = ("[@0-9]", r"[=:] {0,2}[\"']", rf"(?=[{_INITIALS}])(?:{_TITLE})\.? \p{{Lu}}")
+HINTS = ("[@0-9]", rf"[=:](?<=(?i:token|key|secret|password|passwd)[\"']? {{0,2}}[=:])", rf"(?=[{_INITIALS}])(?:{_TITLE})\.? \p{{Lu}}")
 
 
 class _Draws:
@@ -116,7 +127,8 @@ def propose(entity: str, key: bytes, attempt: int) -> str:
         if " " in name:
             parts.insert(0, draws.pick(GIVEN[script, gender]))
         return title + gap + " ".join(parts) + "".join("-" + draws.pick(SURNAMES[script]) for _ in range(min(attempt, 2) + longer))
-    if "@" in entity:
+    # Other values with an @ are secrets, of which no part may stay.
+    if re.fullmatch(r"[^@]+@[\w.-]+\.([^\W\d]+|xn--[\w-]+)", entity):
         user, _, domain = entity.rpartition("@")
         host, _, top = domain.rpartition(".")
         domain = _same_format(host, _Draws(key, host)) + "." + top

@@ -146,6 +146,28 @@ def test_surrogates_are_distinct_consistent_and_leave_other_text_alone(spark):
     assert len({r["surrogate"] for r in pairs}) == 26
 
 
+def test_secrets_are_found_in_any_case_and_without_quotes(spark):
+    # All credentials here are made up for the test.
+    secrets = {
+        'PASSWORD="hunter2222"': "hunter2222",
+        'AWS_SECRET_ACCESS_KEY="wJalrMadeUp/K7MDENG"': "wJalrMadeUp/K7MDENG",
+        'Api_Key: "sk_live_4eC39Hq"': "sk_live_4eC39Hq",
+        "password: hunter2222": "hunter2222",
+        "Password=correcthorse;User=ann": "correcthorse",
+        "see /u?token=abc123def&user=ann": "abc123def",
+        '{"passwd": "p@ssw0rd.x1"}': "p@ssw0rd.x1",
+    }
+    plain = ["the key: patience wins", "Turkey: 1990-2000", "max(x, key=itemgetter(1))", "password: ********"]
+    docs = spark.createDataFrame(list(enumerate([*secrets, *plain])), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_entities(docs, "key").orderBy("doc_id").collect()]
+    for (text, secret), new in zip(secrets.items(), got):
+        before, after = text.split(secret)
+        value = new[len(before) : len(new) - len(after)]
+        assert new == before + value + after
+        assert value != secret and "w0rd" not in value and "ssw" not in value
+    assert got[len(secrets) :] == plain
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"en": "the and of with there this", "de": "der und für nicht schön über", "fr": "les et où être français déjà"}
     rng = random.Random(4)
