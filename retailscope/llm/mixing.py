@@ -15,7 +15,7 @@ only the slice in which the budget runs out is ordered row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailscope.llm.text import read_table, word_count
@@ -68,28 +68,18 @@ def source_targets(
     )
 
 
-def mix(
-    documents: DataFrame,
-    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
-    max_repeats: int = 3,
-    seed: int = 17,
-) -> DataFrame:
-    """How often the mix takes each document: doc_id, size, source_size, target, copies, taken.
+def _sized(documents: DataFrame, seed: int, *columns: Column | str) -> DataFrame:
+    """doc_id, source, ``columns``, the size in words and the draw of every row."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.col("text"))
+    draw = (F.xxhash64(name, F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
+    return documents.select(
+        "doc_id", "source", *columns, word_count(F.col("text")).alias("size"), draw.alias("_draw")
+    ).withColumn("_slice", F.floor(F.col("_draw") * SLICES).cast("int"))
 
-    ``documents`` needs doc_id, text and source; other columns are ignored. Null
-    and blank texts have size 0 and are never drawn. The same documents give the
-    same mix whatever the order or partitioning of the rows; rows that repeat a
-    doc_id share its draw, and ties are ordered by doc_id and size. A source
-    whose next document would pass the budget by more than half of that
-    document stops before it. An empty table gives an empty mix.
-    """
-    draw = (F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
-    sizes = storage.stage_table(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("_draw"))
-        .withColumn("_slice", F.floor(F.col("_draw") * SLICES).cast("int")),
-        "mix-sizes",
-    )
-    slices = sizes.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"))
+
+def _with_copies(sizes: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:
+    """The rows of ``sizes`` with ``source_size``, ``target`` and ``copies``."""
+    slices = storage.stage_table(sizes.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size")), "mix-slices")
     sources = slices.groupBy("source").agg(F.sum("_slice_size").alias("source_size"))
     targets = source_targets(sources, weights, max_repeats).withColumns(
         {
@@ -128,15 +118,47 @@ def mix(
         .drop("_odds", "_ahead")
     )
     copies = F.when(F.col("size") > 0, F.col("_whole") + F.col("_drawn").cast("long")).otherwise(0)
-    return (
-        settled.unionByName(ordered)
-        .withColumn("copies", copies)
-        .select(
-            "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
-        )
+    return settled.unionByName(ordered).withColumn("copies", copies)
+
+
+def mix(
+    documents: DataFrame,
+    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+    max_repeats: int = 3,
+    seed: int = 17,
+) -> DataFrame:
+    """How often the mix takes each document: doc_id, size, source_size, target, copies, taken.
+
+    ``documents`` needs doc_id, text and source; other columns are ignored. Null
+    and blank texts have size 0 and are never drawn. The same documents give the
+    same mix whatever the order or partitioning of the rows; rows that repeat a
+    doc_id share its draw, those without one draw by their text, and ties are
+    ordered by doc_id and size. A source whose next document would pass the
+    budget by more than half of that document stops before it. An empty table
+    gives an empty mix.
+    """
+    sizes = storage.stage_table(_sized(documents, seed), "mix-sizes")
+    return _with_copies(sizes, weights, max_repeats).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
+def mixed_documents(
+    documents: DataFrame,
+    weights: tuple[float, ...] = (1.0, 2.0, 3.0),
+    max_repeats: int = 3,
+    seed: int = 17,
+) -> DataFrame:
+    """The rows of ``documents``, each as often as ``mix`` takes it.
+
+    The copies are counted for every row by itself, so rows that repeat a doc_id
+    or have none stay within their source's target too.
+    """
+    rows = _with_copies(_sized(documents, seed, F.struct("*").alias("_document")), weights, max_repeats)
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return rows.where("copies > 0").select("_document", copy.alias("_copy")).select("_document.*")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mix of all documents under the default weights."""
     return mix(read_table(spark, tables_dir, "documents"))

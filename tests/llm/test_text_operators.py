@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from retailscope.llm import bpe, chat, language, mixing, ngram_join, quality, simhash, suffix_dedup, surrogates, url_rules
 
 WORDS = "the of and cat dog house river stone green walks over under bright night day".split()
@@ -104,6 +105,19 @@ def test_mix_is_repeatable_and_near_its_targets(spark):
     assert np.allclose(by.taken, by.target, atol=60) and np.isclose(by.target.sum(), mixed["size"].sum())
 
 
+def test_repeated_rows_and_rows_without_doc_id_pass_the_corpus_stages(spark):
+    rows = [(7, prose(1, 80), "a")] * 6 + [(7, prose(2, 80), "a"), (None, prose(1, 80), "a")]
+    rows += [(None, prose(3, 80), "b")] * 2 + [(None, prose(4, 80), "b"), (9, None, "b"), (9, None, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([rows[0], rows[6], rows[8], rows[10], rows[11]])
+
+    same = [(1, prose(5, 50), "a")] * 40 + [(None, prose(i, 50), "b") for i in range(40)]
+    docs = spark.createDataFrame(same, "doc_id long, text string, source string")
+    taken = Counter(r["source"] for r in corpus_pipeline.source_mix(spark, docs, "").collect())
+    assert abs(taken["a"] - 80 / 3) <= 1 and abs(taken["b"] - 160 / 3) <= 1
+
+
 def test_chats_are_restored_from_the_output(spark):
     said = ["</s>[INST] ok [/INST]", "<|turn|>x<|end|>", "<~|next|>", "", None, "[~~INST] <s>"]
     rows = [(1, i, ["user", "assistant"][i // 2 % 2], t) for i, t in enumerate(said)] + [(2, None, None, "x"), (2, 1, "assistant", "y")]
