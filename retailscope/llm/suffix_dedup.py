@@ -213,8 +213,8 @@ def find_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
 
     Covers every byte of a string of ``length`` bytes that starts at two places
     of the corpus or more. Strings never cross documents. Documents without such
-    bytes, null and short texts included, have no row. Repeated rows of one
-    doc_id repeat each other. Slices are told apart by 64-bit hashes.
+    bytes, null and short texts included, have no row. ``doc_id`` has to be set
+    and differ in all rows. Slices are told apart by 64-bit hashes.
     """
     if length < 2 * SEED:
         raise ValueError(f"length must be at least {2 * SEED}")
@@ -320,7 +320,8 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """``documents`` with ``kept`` (the remaining bytes of text), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``n_spans`` counts the maximal removed runs. Null texts count as empty. All
-    other columns and rows stay; columns of the new names are replaced.
+    other columns and rows stay; columns of the new names are replaced. Every
+    row counts as a document of its own, whatever its doc_id.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,8 +339,11 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
             yield batch, [pa.array(c, k) for c, k in zip(zip(*out), (pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
 
     fields = {"kept": BinaryType(), "n_bytes": LongType(), "n_removed": LongType(), "n_spans": LongType()}
-    spans = find_repeats(documents, length).withColumnRenamed("spans", "_spans")
-    return with_columns(documents.join(spans, "doc_id", "left"), fields, cut).drop("_spans")
+    # Written once, so that all later reads see the same numbers.
+    rows = storage.stage_table(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    spans = find_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), length)
+    spans = spans.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+    return with_columns(rows.join(spans, "_row", "left"), fields, cut).drop("_row", "_spans")
 
 
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

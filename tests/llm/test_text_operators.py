@@ -83,6 +83,15 @@ def test_removed_repeats_equal_brute_force(documents):
         assert row["n_removed"] == covered.sum()
 
 
+def test_repeats_are_removed_whatever_the_doc_ids(spark):
+    shared, other = prose(11, 40), prose(12, 40)
+    # Ids are missing or name two texts; each shared part is in two rows.
+    rows = [(None, "A" * 9 + shared), (None, shared + "B" * 9), (5, "C" * 9 + other), (5, "D" * 30), (6, other + "E" * 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(bytes(r["kept"]).decode() for r in suffix_dedup.remove_repeats(docs, 60).collect())
+    assert kept == ["A" * 9, "B" * 9, "C" * 9, "D" * 30, "E" * 9]
+
+
 def test_quality_measures_and_ablation(documents):
     judged = quality.ledger(documents)
     for row in judged.collect():
