@@ -62,7 +62,8 @@ _BARE = (
 )
 #: Patterns in order of preference. Each match contains what one of HINTS looks for.
 PATTERNS = (
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    # The domain is one character class: a repeated group would take a stack frame for each of its dots.
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@(?=[\p{L}\p{N}-]++\.[\p{L}\p{N}-])[\p{L}\p{N}.-]*[\p{L}\p{N}-]",
     rf"(?<=[=:\"' ])(?<=[=:] {{0,2}}[\"']?)(?:{_QUOTED}|{_BARE})",
     r"(?<![\p{L}\p{N}])(?=[a-fA-F]{0,31}[0-9])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
@@ -82,7 +83,8 @@ class _Draws:
     """Reproducible choices that depend on the key and a seed text."""
 
     def __init__(self, key: bytes, seed: str):
-        self.key, self.seed, self.held, self.block = key, seed.encode("utf-8", "surrogatepass"), b"", 0
+        digest = hashlib.blake2b(seed.encode("utf-8", "surrogatepass"), key=key).digest()
+        self.key, self.seed, self.held, self.block = key, digest, b"", 0
 
     def pick(self, options):
         if len(self.held) < 4:
@@ -189,20 +191,22 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     matches = F.when(hinted, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).otherwise(none)
     found = documents.select(*columns, "text", matches.alias("_found"))
     # A text's surrogates follow from the list of its entities; equal lists are resolved once.
-    hits = storage.stage_table(found.where(F.size("_found") > 0), "texts-with-entities")
-    lists = hits.select("_found").distinct()
+    # The list's digest stands for it, so that no entity's row carries all the others. No entity has a line break.
+    listed = F.sha2(F.array_join("_found", "\n"), 256).alias("_list")
+    hits = storage.stage_table(found.where(F.size("_found") > 0).select("*", listed), "texts-with-entities")
+    lists = hits.select("_list", "_found").dropDuplicates(["_list"])
     surrogates = assign_surrogates(lists.select(F.explode("_found").alias("entity")), key)
     resolved = (
-        lists.select("_found", F.posexplode("_found").alias("at", "entity"))
+        lists.select("_list", F.posexplode("_found").alias("at", "entity"))
         .join(surrogates, "entity")
-        .groupBy("_found")
+        .groupBy("_list")
         .agg(F.sort_array(F.collect_list(F.struct("at", "surrogate")))["surrogate"].alias("_given"))
     )
     between = F.split("text", ENTITY)
     rebuilt = F.array_join(
         F.flatten(F.transform(between, lambda part, i: F.array(part, F.coalesce(F.get("_given", i), F.lit(""))))), ""
     )
-    changed = hits.join(resolved, "_found")
+    changed = hits.join(resolved, "_list")
     return (
         changed.select(*columns, rebuilt.alias("text"), F.size("_found").alias("n_replaced"))
         .unionByName(found.where(F.size("_found") == 0).select(*columns, "text", F.lit(0).alias("n_replaced")))

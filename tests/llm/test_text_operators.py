@@ -210,3 +210,12 @@ def test_empty_tables(documents):
         mixing.mix(none), surrogates.replace_entities(none, "key"), simhash.fingerprints(none), language.identify(none, language.fit(none.withColumn("lang", F.lit("x")))),
     ):
         assert frame.count() == 0
+
+
+def test_long_runs_of_any_pattern_are_replaced_whole(spark):
+    units = ["x@a" + ".a" * 400_000, "a." * 300_000 + "@b.de", "1 " * 300_000, "1.1." * 200_000, "key=" * 200_000, "Mr A" * 200_000, "+1 (2) 3" * 90_000]
+    texts = [(i, f"see {unit} now") for i, unit in enumerate(units)] + [(99, "mail x@a.b.c. Then go...")]
+    replaced = {r["doc_id"]: r["text"] for r in surrogates.replace_entities(spark.createDataFrame(texts, "doc_id long, text string"), "k").collect()}
+    assert len(replaced) == len(texts)
+    assert replaced[0] != texts[0][1] and len(replaced[0]) == len(texts[0][1])
+    assert replaced[99].endswith(".c. Then go...") and "x@a.b.c" not in replaced[99]
