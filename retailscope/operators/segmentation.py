@@ -56,10 +56,11 @@ def segment_inputs(features: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """Names and expressions of the numeric clustering features, in output order."""
+    """Names and expressions of the numeric clustering features, in output order, and the category values behind them."""
 
     names: tuple[str, ...]
     exprs: tuple[Column, ...]
+    vocabulary: dict[str, list[str]]
 
     @property
     def slots(self) -> list[str]:
@@ -68,29 +69,33 @@ class FeatureSpace:
 
 
 def feature_space(inputs: DataFrame) -> FeatureSpace:
-    """Numeric features plus one indicator per observed category value.
-
-    The vocabulary is taken over all consumers, so every tier has the same
-    columns. A brand flag holding only '0' and '1' stays one numeric feature.
-    """
+    """The features of all category values that the consumers take, so that every tier has the same columns."""
     row = inputs.agg(
         *[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL_FEATURES]
     ).first()
-    vocab = {c: list(row[c] or []) for c in CATEGORICAL_FEATURES}
+    return space_of({c: list(row[c] or []) for c in CATEGORICAL_FEATURES})
+
+
+def space_of(vocabulary: dict[str, list[str]]) -> FeatureSpace:
+    """Numeric features plus one indicator per category value of the vocabulary.
+
+    A brand flag holding only '0' and '1' stays one numeric feature, where any
+    other text counts as null.
+    """
     names: list[str] = []
     exprs: list[Column] = []
     for c in NUMERIC_FEATURES:
         names.append(c)
         exprs.append(F.col(c).cast("double"))
     for c in CATEGORICAL_FEATURES:
-        if c in BRAND_FLAGS and set(vocab[c]) <= {"0", "1"}:
+        if c in BRAND_FLAGS and set(vocabulary[c]) <= {"0", "1"}:
             names.append(c)
-            exprs.append(F.col(c).cast("double"))
+            exprs.append(F.col(c).try_cast("double"))
             continue
-        for value in vocab[c]:
+        for value in vocabulary[c]:
             names.append(f"{c}_{value}")
             exprs.append(F.when(F.col(c) == value, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return FeatureSpace(tuple(names), tuple(exprs))
+    return FeatureSpace(tuple(names), tuple(exprs), vocabulary)
 
 
 def indicator_matrix(inputs: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -187,7 +192,7 @@ def _sq_dist(slots: list[str], center: list[float]) -> Column:
     return total
 
 
-def _nearest(slots: list[str], centers: list[list[float]]) -> Column:
+def nearest_centre(slots: list[str], centers: list[list[float]]) -> Column:
     """Index of the nearest centre (squared Euclidean distance; ties to the lower index)."""
     dists = []
     for j, c in enumerate(centers):
@@ -214,52 +219,32 @@ def _lloyd_until_stable(
     """Lloyd iterations until the assignment no longer changes.
 
     Each round is one distributed job that assigns every row to its nearest
-    centre under the current and the previous centres, averages the members
-    of each cluster and counts the rows whose cluster changed. At a fixed
-    point every row is nearest to the mean of its own cluster. The centres
-    travel as a one-row broadcast table, so every round runs the same
-    generated code. An emptied cluster is re-seeded with the row farthest
-    from its centre, so the rows need at least as many distinct points as there
-    are centres. The cost falls in every round that moves a centre, so the
-    rounds end.
+    centre and averages the members of each cluster. An unchanged assignment has
+    unchanged means, so the rounds end when no centre moves; then every row is
+    nearest to the mean of its own cluster. The centres travel as a one-row
+    broadcast table, so every round runs the same generated code. An emptied
+    cluster is re-seeded with the row farthest from its centre, so the rows need
+    at least as many distinct points as there are centres. The cost falls in
+    every round that moves a centre, so the rounds end.
     """
     spark = rows.sparkSession
     vectors = rows.select(*slots, F.array(*[F.col(s) for s in slots]).alias("_v"))
-    previous = centers
-    k = len(centers)
-    first = True
     while True:
-        table = spark.createDataFrame(
-            [(centers, previous)], "_cur array<array<double>>, _prev array<array<double>>"
-        )
-        assigned = vectors.crossJoin(F.broadcast(table)).select(
-            *slots,
-            _nearest_from(F.col("_v"), F.col("_cur")).alias("_c"),
-            _nearest_from(F.col("_v"), F.col("_prev")).alias("_p"),
-        )
-        summary = assigned.groupBy("_c").agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(F.col("_c") != F.col("_p")).alias("_changed"),
-            *[F.avg(s).alias(s) for s in slots],
-        )
+        table = spark.createDataFrame([(centers,)], "_centers array<array<double>>")
+        nearest = _nearest_from(F.col("_v"), F.col("_centers"))
+        summary = vectors.crossJoin(F.broadcast(table)).groupBy(nearest.alias("_c")).agg(*[F.avg(s).alias(s) for s in slots])
         stats = {r["_c"]: r for r in summary.collect()}
-        total = sum(r["_changed"] for r in stats.values())
-        if not first and total == 0 and len(stats) == k:
-            return centers
-        first = False
-        new_centers = []
-        for j in range(k):
-            if j in stats:
-                new_centers.append([float(stats[j][s]) for s in slots])
-            else:
-                new_centers.append(_farthest_row(rows, slots, centers))
-        if len(stats) == k and all(
+        moved = [
+            [float(stats[j][s]) for s in slots] if j in stats else _farthest_row(rows, slots, centers)
+            for j in range(len(centers))
+        ]
+        if len(stats) == len(centers) and all(
             math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
-            for new, old in zip(new_centers, centers)
+            for new, old in zip(moved, centers)
             for a, b in zip(new, old)
         ):
-            return new_centers
-        previous, centers = centers, new_centers
+            return moved
+        centers = moved
 
 
 def _farthest_row(rows: DataFrame, slots: list[str], centers: list[list[float]]) -> list[float]:
@@ -328,7 +313,7 @@ def cluster_tiers(
         centers = dict(zip(present, pool.map(fit, present)))
     label = F.lit(None).cast("int")
     for tier, cs in centers.items():
-        nearest = _nearest(slots, cs)
+        nearest = nearest_centre(slots, cs)
         missing = min(params.clusters_per_tier, sizes[tier]) - len(cs)
         if missing:
             alike = Window.partitionBy("_cluster").orderBy("CustomerID")
