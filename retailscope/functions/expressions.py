@@ -108,6 +108,12 @@ def gender_flag(code: str | Column) -> Column:
     return col_of(code).eqNullSafe("M").cast("int")
 
 
+def town_name(municipality: str | Column) -> Column:
+    """A municipality in lower case without outer spaces; null if nothing remains."""
+    name = F.lower(F.trim(col_of(municipality)))
+    return F.when(name != "", name)
+
+
 def product_season(collection: str | Column) -> Column:
     """Season of a collection code; unlisted codes, 'Unknown' included, give '0'."""
     c = col_of(collection)

@@ -23,6 +23,7 @@ from retailscope.functions.expressions import (
     month_start,
     nan_to_null,
     seconds_to_days,
+    town_name,
 )
 from retailscope.operators import ranking
 from retailscope.operators.joins import CATALOGUE_BROADCAST_ROWS, join_dimension
@@ -316,10 +317,9 @@ def municipality_market_report(consumers: DataFrame, clean_customers: DataFrame)
     Town names are compared without case and outer spaces. Customers without a
     town and consumers missing from the customer file share the row of null.
     """
-    name = F.lower(F.trim("municipality"))
     near = nan_to_null("distance")
     registered = clean_customers.select(
-        "CustomerID", F.when(name != "", name).alias("municipality"), F.when(near >= 0, near).alias("distance")
+        "CustomerID", town_name("municipality").alias("municipality"), F.when(near >= 0, near).alias("distance")
     )
     rows = registered.withColumn("registered", F.lit(1)).join(
         consumers.select("CustomerID", "total_price", "churned"), "CustomerID", "full"

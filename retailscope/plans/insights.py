@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.functions.expressions import timestamp_literal
-from retailscope.operators import baskets, returns, rhythm, survival
+from retailscope.operators import baskets, presence, returns, rhythm, survival, towns
 from retailscope.plans.catalog import model
 from retailscope.plans.features import CustomerModel
 from retailscope.plans.saved_segments import moves, read_segments, save_segments
@@ -58,3 +58,17 @@ def segment_moves(spark: SparkSession, tables_dir: str, days: int = 180) -> Data
     path = storage.work_dir(spark, "saved-segments")
     save_segments(fitted, path)
     return moves(read_segments(spark, path).place(today.features), fitted.segments)
+
+
+def active_buyers(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (1, 7, 30, 365)) -> DataFrame:
+    """Estimated distinct buyers of the last day, week, month and year on every date.
+
+    The summaries of the sale dates are stored first; the sales lines are not read again.
+    """
+    daily = storage.stage_table(presence.daily_buyers(model(spark, tables_dir, stage=False).purchases), "daily-buyers")
+    return presence.buyers_in_periods(daily, presence.running_periods(daily, lengths))
+
+
+def town_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipality names that may be one town in two spellings, for a reader to judge."""
+    return towns.name_variants(model(spark, tables_dir, stage=False).clean_customers)

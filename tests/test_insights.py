@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import unicodedata
 from collections import Counter
 from itertools import combinations, product
 
@@ -11,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from retailscope.operators import baskets, returns, survival
+from retailscope.operators import baskets, presence, returns, survival, towns
+from retailscope.operators.consumers import PURCHASES_ONLY_SQL
 from retailscope.plans import insights
 from retailscope.plans.catalog import segment_model
 from retailscope.plans.saved_segments import read_segments, save_segments
@@ -115,3 +117,57 @@ def test_segment_moves_cover_todays_consumers(spark, sf0001):
     tiers = {"top10": "ABC", "top30": "DEF", "top60": "GHI"}
     assert all(r["cluster"][-1] in tiers[r["customer_rank"]] for r in rows)
     assert {r["previous_cluster"] is None for r in rows} == {True, False}
+
+
+def test_active_buyers_are_near_the_exact_counts(spark, sf0001):
+    con = duck(sf0001)
+    con.execute("CREATE TEMP TABLE bought AS SELECT DISTINCT CustomerID AS c, CAST(TransactionDate AS DATE) AS d FROM (" + PURCHASES_ONLY_SQL + ")")
+    exact = con.execute(
+        """
+SELECT CAST(e AS DATE), n, (SELECT count(DISTINCT c) FROM bought WHERE d > e - n * INTERVAL 1 DAY AND d <= e)
+FROM (SELECT unnest(range((SELECT min(d) FROM bought), (SELECT max(d) FROM bought) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS e),
+     (SELECT unnest([1, 7, 30, 365]) AS n)
+"""
+    ).fetchall()
+    got = {(r["period_end"], r["days"]): r["buyers"] for r in insights.active_buyers(spark, sf0001).collect()}
+    assert len(got) == len(exact)
+    assert all(abs(got[end, days] - n) <= 0.05 * n + 1 for end, days, n in exact)
+    assert any(n == 0 for *_, n in exact)
+
+
+def test_buyers_of_any_period_are_exact_for_few_customers(spark):
+    rng = random.Random(8)
+    rows = [(rng.randrange(30), dt.datetime(2015, 1, 1, 9) + dt.timedelta(days=rng.randrange(80))) for _ in range(60)]
+    daily = presence.daily_buyers(spark.createDataFrame(rows, "CustomerID long, TransactionDate timestamp_ntz"))
+    asked = [(dt.date(2015, 1, 1) + dt.timedelta(days=rng.randrange(90)), rng.choice([1, 2, 3, 5, 8, 31, 64, 500])) for _ in range(40)]
+    periods = spark.createDataFrame(list(set(asked)), "period_end date, days int")
+    got = {(r[0], r[1]): r[2] for r in presence.buyers_in_periods(daily, periods).collect()}
+    count = lambda end, days: len({c for c, at in rows if end - dt.timedelta(days=days) < at.date() <= end})
+    assert got == {key: count(*key) for key in set(asked)}
+
+
+def test_town_name_variants_equal_brute_force(spark):
+    # Made-up towns; the accented ones come in both Unicode encodings.
+    names = ["Saint-Denis", "saint denis", "Saint-Dénis", "Saint-Dénis", "Sant-Denis ", "Lyon", "Lion", "Lyons", "Ulm", "Ull", "ké", "ké",
+             "a", "", " ", None, "x" * 400, "x" * 399 + "y", "Springfield", "Sprnigfield", "pringfiel", "Springfields "]
+    rng = random.Random(2)
+    names += ["".join(rng.choice("ab") for _ in range(rng.randrange(1, 13))) for _ in range(60)]
+    customers = spark.createDataFrame([(n,) for n in names for _ in range(1 + len(n or "") % 3)], "municipality string")
+    counts = Counter(n.strip(" ").lower() for n in names if n and n.strip(" ") for _ in range(1 + len(n) % 3))
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, last = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    expected = set()
+    for a, b in combinations(sorted(counts), 2):
+        one, other = unicodedata.normalize("NFC", a), unicodedata.normalize("NFC", b)
+        if abs(len(one) - len(other)) <= 2 and (edits := distance(one, other)) <= 2 and 5 * edits <= max(len(one), len(other)):
+            first, second = (a, b) if counts[a] >= counts[b] else (b, a)
+            expected.add((first, second, counts[first], counts[second], edits))
+    found = [tuple(r) for r in towns.name_variants(customers).collect()]
+    assert set(found) == expected and len(found) == len(expected) and len(expected) > 20

@@ -92,7 +92,7 @@ def test_churn_status_stream_ends_equal_to_batch(spark, sf0001):
         stream.line_stream(spark, landing, 1), out, storage.join(out, "_cp"), compact_every=2
     )
     q.awaitTermination()
-    assert storage.list_dirs(spark, storage.join(out, "compacted"))
+    assert storage.list_dirs(spark, storage.join(out, "partials", "merged"))
     got = stream.read_churn_status(spark, out).toPandas()
     want = model(spark, sf0001).rhythm_rows.select(
         "CustomerID", "churned", "avg_days_between", "since_last"
