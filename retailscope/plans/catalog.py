@@ -27,7 +27,7 @@ from retailscope.operators import (
     rhythm,
 )
 from retailscope.operators.sqltext import with_views
-from retailscope.plans.features import FEATURE_VIEWS, CustomerModel
+from retailscope.plans.features import FEATURE_VIEWS, CustomerModel, ordered_features
 from retailscope.plans.segments import SegmentModel, segment_revenue_at_risk as at_risk_of
 from retailscope.plans.segments import segment_profiles as profiles_of
 from retailscope.sources import storage, tables
@@ -50,19 +50,28 @@ def _raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_lines(spark, tables.table_path(tables_dir, tables.LINES_TABLE))
 
 
+def _written(rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write ``rows`` to ``out_dir``, which must not exist yet, or to a new folder beside the checkpoints; read them back."""
+    path = out_dir or storage.work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return tables.read_staged(rows.sparkSession, path)
+
+
 # Cleaning -------------------------------------------------------------------
 
 
-def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(_raw_lines(spark, tables_dir))
+def clean_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean sales lines; returns the table as read back."""
+    return _written(cleaning.clean_transactions(_raw_lines(spark, tables_dir)), "clean-lines", out_dir)
 
 
 def anonymous_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.anonymous_sales(_raw_lines(spark, tables_dir))
 
 
-def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_lines(_raw_lines(spark, tables_dir))
+def rejected_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sales lines that cleaning drops, each with its reason; returns the table as read back."""
+    return _written(cleaning.rejected_lines(_raw_lines(spark, tables_dir)), "rejected-lines", out_dir)
 
 
 def transaction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,12 +82,14 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.duplicate_lines(_raw_lines(spark, tables_dir))
 
 
-def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).clean_products
+def clean_products(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the product attributes; returns the table as read back."""
+    return _written(model(spark, tables_dir).clean_products, "clean-products", out_dir)
 
 
-def clean_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).clean_customers
+def clean_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the customer attributes; returns the table as read back."""
+    return _written(model(spark, tables_dir).clean_customers, "clean-customers", out_dir)
 
 
 # Consumers ------------------------------------------------------------------
@@ -298,8 +309,12 @@ def customers_without_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 # Features and reports over them ----------------------------------------------------
 
 
-def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model(spark, tables_dir).features
+def customer_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one row per consumer, highest revenue first; returns the table as read back."""
+    m = model(spark, tables_dir)
+    written = _written(ordered_features(m.features), "customer-features", out_dir)
+    m.release()
+    return written
 
 
 def churn_rate_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,9 +407,12 @@ def segment_model(spark: SparkSession, tables_dir: str, per_tier_scaler: bool =
     return SegmentModel(model(spark, tables_dir).features, per_tier_scaler=per_tier_scaler)
 
 
-def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every consumer with its segment; returns the table as read back."""
     s = segment_model(spark, tables_dir)
-    return s.segments
+    written = _written(s.segments, "customer-segments", out_dir)
+    s.release()
+    return written
 
 
 def customer_segments_per_tier_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:

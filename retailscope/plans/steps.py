@@ -59,7 +59,7 @@ def read_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table as CSV in revenue order; returns it read back from the file."""
-    features = catalog.customer_features(spark, tables_dir)
+    features = catalog.model(spark, tables_dir).features
     out = storage.work_dir(spark, "features-csv")
     tables.write_csv(ordered_features(features), out)
     return tables.read_staged_csv(spark, out, features.schema)
@@ -68,7 +68,7 @@ def write_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the segment table (CustomerID first); returns it read back."""
     features_dir = storage.work_dir(spark, "features")
-    tables.write_parquet(catalog.customer_features(spark, tables_dir), features_dir)
+    tables.write_parquet(catalog.model(spark, tables_dir).features, features_dir)
     out = storage.work_dir(spark, "segments")
     write_customer_segments(spark, features_dir, out)
     return tables.read_staged(spark, out).select(SEGMENT_OUTPUT)
@@ -185,7 +185,7 @@ def churn_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The key, the ten numeric, the tier and the five categorical segment columns."""
-    return segmentation.segment_inputs(catalog.customer_features(spark, tables_dir))
+    return segmentation.segment_inputs(catalog.model(spark, tables_dir).features)
 
 
 def kmeans_per_tier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from retailscope.operators import cleaning, consumers
-from retailscope.plans import incremental, run
+from retailscope.plans import catalog, incremental, run
 from retailscope.plans.catalog import model
 from retailscope.plans.features import FEATURE_COLUMNS, ordered_features
 from retailscope.sources import schemas, storage, tables
@@ -146,3 +147,18 @@ def test_incremental_run_recomputes_only_customers_with_new_lines(spark, sf0001)
     touched = {r.CustomerID for r in bought.select("CustomerID").distinct().collect()}
     assert old and new
     assert not old & touched and new <= touched
+
+
+@pytest.mark.parametrize(
+    "job", [catalog.clean_transactions, catalog.clean_products, catalog.clean_customers, catalog.rejected_lines, catalog.customer_features]
+)
+def test_named_jobs_write_their_table(spark, sf0001, job):
+    out = storage.work_dir(spark, "test-written")
+    returned = job(spark, sf0001, out)
+    written = spark.read.parquet(out)
+    assert written.schema == returned.schema and written.count() == returned.count() > 0
+    if job is catalog.customer_features:
+        rows = [(-r["total_price"], r["CustomerID"]) for r in written.orderBy(F.input_file_name(), F.monotonically_increasing_id()).collect()]
+        assert rows == sorted(rows)
+    with pytest.raises(AnalysisException):  # an existing table is never replaced
+        job(spark, sf0001, out)
