@@ -114,6 +114,20 @@ def test_mix_is_repeatable_and_near_its_targets(spark):
     assert np.allclose(by.taken, by.target, atol=60) and np.isclose(by.target.sum(), mixed["size"].sum())
 
 
+def test_mix_takes_documents_in_proportion_to_their_preference(spark):
+    # Every text has ten words, and the only source may repeat: its budget is all its words.
+    rows = [(i, "w " * 10, "a", [1.0, 2.0, 5.0, 0.0, None][i % 5]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double").cache()
+    runs = 6
+    taken = np.zeros(5)
+    for seed in range(runs):
+        mixed = mixing.mix(docs, seed=seed, preference="liked").toPandas()
+        assert abs(mixed.taken.sum() - 4000) <= 10 and mixed.copies.max() <= 3
+        taken += mixed.groupby(mixed.doc_id % 5).copies.mean().to_numpy()
+    # 5 copies in all for each five documents: the limit of 3 for the most liked, the other 2 as 1 to 2.
+    assert np.allclose(taken / runs, [2 / 3, 4 / 3, 3, 0, 0], atol=0.08)
+
+
 def test_repeated_rows_and_rows_without_doc_id_pass_the_corpus_stages(spark):
     rows = [(7, prose(1, 80), "a")] * 6 + [(7, prose(2, 80), "a"), (None, prose(1, 80), "a")]
     rows += [(None, prose(3, 80), "b")] * 2 + [(None, prose(4, 80), "b"), (9, None, "b"), (9, None, "b")]
