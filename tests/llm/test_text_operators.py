@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -183,6 +184,34 @@ def test_surrogates_are_distinct_consistent_and_leave_other_text_alone(spark):
     assert len({r["surrogate"] for r in pairs}) == 26
 
 
+def test_surrogates_keep_people_and_numbers_together(spark):
+    # People and numbers are made up for the test.
+    texts = [
+        "Mrs. Anna Smith came. Mrs. Smith sat, Mrs Smith spoke; then Anna Smith left, and Smith's car too. Smithers stayed.",
+        "Mr Smith, Smith, called 663-555-6869, or (663) 555-6869, or +1 663 555 6869.",
+        "Dr. Eva Klein met Señora Doe's son.",
+        "Smith without a title elsewhere",
+    ]
+    rows = [(i, t, "g", "f", 5) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _given string, _found string, _others int")
+    got = {r["doc_id"]: r for r in surrogates.replace_entities(docs, "key").collect()}
+    assert got[0]["_given"] == "g" and got[0]["_found"] == "f" and got[0]["_others"] == 5
+    said = re.fullmatch(
+        r"Mrs\. (\w+) (\w+) came\. Mrs\. (\w+) sat, Mrs (\w+) spoke; then (\w+) (\w+) left, and (\w+)'s car too\. Smithers stayed\.", got[0]["text"]
+    ).groups()
+    assert said[0] == said[4] != "Anna" and len({said[i] for i in (1, 2, 3, 5, 6)}) == 1 and said[1] != "Smith"
+    called = re.fullmatch(r"Mr (\w+), \w+, called (\d{3}-\d{3}-\d{4}), or (\(\d{3}\) \d{3}-\d{4}), or \+1 (\d{3} \d{3} \d{4})\.", got[1]["text"]).groups()
+    assert called[0] == said[1] and len({re.sub(r"\D", "", n) for n in called[1:]}) == 1 and "555" not in called[1][:3]
+    assert not {"Eva", "Klein", "Doe"} & set(re.findall(r"\w+", got[2]["text"])) and got[3]["text"] == texts[3]
+
+
+def test_many_names_stay_distinct_and_natural(spark):
+    names = spark.range(30_000).select(F.concat(F.lit("Mrs N"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("entity"))
+    given = [r["surrogate"] for r in surrogates.assign_surrogates(names, "key").collect()]
+    assert len(set(given)) == 30_000
+    assert all(re.fullmatch(r"Mrs [A-Z][a-z]{3,20}", g) for g in given)
+
+
 def test_secrets_are_found_in_any_case_and_without_quotes(spark):
     # All credentials here are made up for the test.
     secrets = {
