@@ -13,6 +13,8 @@ can be restored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,32 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])~(?=~*{_TAIL})", "$1")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, even where ``use`` reads it for every entry of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(first: Column, values: Column) -> Column:
+    """``first``, then the sum after each value: one entry more than ``values`` has."""
+    return F.aggregate(values, F.array(first), lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v))
+
+
+def _places(lengths: Column, run: int = 128) -> Column:
+    """Where each piece starts when pieces of these lengths follow one another.
+
+    Every step of a running sum copies the sums so far. Runs of ``run`` pieces keep
+    those copies short, so the time grows with the number of pieces.
+    """
+    runs = _once(
+        lengths, lambda all_: F.transform(F.sequence(F.lit(0), F.size(all_) - 1, F.lit(run)), lambda i: F.slice(all_, i + 1, run))
+    )
+    totals = F.transform(runs, lambda r: F.aggregate(r, F.lit(0), lambda total, n: total + n))
+    placed = F.zip_with(
+        runs, F.slice(_running_sums(F.lit(0), totals), 1, F.size(runs)), lambda r, first: F.slice(_running_sums(first, r), 1, F.size(r))
+    )
+    return F.flatten(placed)
+
+
 def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per conversation: conv_id, formatted, loss_spans.
 
@@ -82,22 +110,16 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant") -> DataFrame
             ),
         )
     )
-    spans = F.aggregate(
-        "pieces",
-        F.struct(F.lit(0).alias("at"), F.expr("array()").cast("array<struct<start:int,length:int>>").alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + F.length(p["value"])).alias("at"),
-            F.when(
-                p["trained"],
-                F.array_append(
-                    acc["spans"], F.struct(acc["at"].alias("start"), F.length(p["value"]).alias("length"))
-                ),
-            )
-            .otherwise(acc["spans"])
-            .alias("spans"),
+    lengths = F.transform("pieces", lambda p: F.length(p["value"]))
+    spans = F.filter(
+        F.zip_with(
+            "pieces",
+            _places(lengths),
+            lambda p, at: F.struct(p["trained"].alias("trained"), at.alias("start"), F.length(p["value"]).alias("length")),
         ),
-        lambda acc: acc["spans"],
+        lambda s: s["trained"],
     )
+    spans = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length")))
     return merged.select("conv_id", pieces.alias("pieces")).select(
         "conv_id",
         F.array_join(F.transform("pieces", lambda p: p["value"]), "").alias("formatted"),
@@ -120,9 +142,14 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
-    """The text under the loss mask, restored, with nothing between its parts."""
-    return F.array_join(
-        F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"]))), ""
+    """The text under the loss mask, restored, with nothing between its parts.
+
+    Spans count characters. With four bytes for each character a span is found
+    at once; in UTF-8 every span would be counted from the start of the text.
+    """
+    part = lambda wide, s: unescape(F.decode(F.substring(wide, s["start"] * 4 + 1, s["length"] * 4), "UTF-32"))
+    return _once(
+        F.encode(formatted, "UTF-32"), lambda wide: F.array_join(F.transform(loss_spans, lambda s: part(wide, s)), "")
     )
 
 

@@ -25,6 +25,8 @@ SECTION_RULES = (
 )
 _LANES = 4  # 64-bit words of a block; each key sets one bit in every word
 _SEED = 71
+_KEYS_PER_BLOCK = 16  # about one key in 300 that is not listed then passes
+MAX_BLOCKS = 2**18  # 8 MB, what every task may hold
 
 
 def url_host(url: Column) -> Column:
@@ -48,11 +50,7 @@ def _bit(key: Column, lane: int) -> Column:
 
 
 def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row with ``words``, the blocked Bloom filter of the column ``key``.
-
-    The filter has ``blocks`` blocks of 256 bits whatever the number of keys; a
-    longer list only lets more false positives through to the exact join.
-    """
+    """One row with ``words``, the blocked Bloom filter of the column ``key``: ``blocks`` blocks of 256 bits."""
     spark = keys.sparkSession
     set_bits = keys.select(
         F.inline(
@@ -69,6 +67,11 @@ def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     return words.agg(F.sort_array(F.collect_list(F.struct("at", "bits")))["bits"].alias("words"))
 
 
+def blocks_for(keys: int) -> int:
+    """Blocks that keep false positives rare; beyond ``MAX_BLOCKS`` more of them reach the exact join."""
+    return min(MAX_BLOCKS, max(1, -(-keys // _KEYS_PER_BLOCK)))
+
+
 def may_hold(words: Column, key: Column, blocks: int) -> Column:
     """False only for keys that are certainly not in the filter."""
     found = F.lit(True)
@@ -78,14 +81,15 @@ def may_hold(words: Column, key: Column, blocks: int) -> Column:
     return found
 
 
-def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", blocks: int = 4096) -> DataFrame:
+def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", blocks: int | None = None) -> DataFrame:
     """Adds host, path, rule and verdict to every row of ``pages`` (page_id, url).
 
     ``listed`` has host, path and verdict; entries with a null are ignored, and
     of entries that repeat a host and path the smallest verdict counts. ``rule``
     is the longest listed URL that covers the page (the longer host on a tie), or
     null; such pages get the ``default`` verdict. Null URLs and those without
-    ``://`` have an empty host and path. Only page_id and url are read.
+    ``://`` have an empty host and path. Only page_id and url are read. The filter
+    has ``blocks`` blocks, by default as many as the length of the list asks for.
     """
     rules = (
         listed.where(F.col("host").isNotNull() & F.col("path").isNotNull() & F.col("verdict").isNotNull())
@@ -99,6 +103,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", blo
             F.struct(F.size(F.split("rule_host", r"\.")).alias("labels"), F.length("rule_path").alias("chars"))
         ).alias("shapes")
     ).scalar()
+    blocks = blocks or blocks_for(rules.count())
     words = bloom_filter(rules, blocks).scalar()
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     key = F.concat(
@@ -108,6 +113,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow", blo
     hits = (
         urls.withColumn("shapes", shapes)
         .select("page_id", "host", "path", F.explode("shapes").alias("shape"))
+        # A page cannot lie below a longer path or a host with more labels.
+        .where((F.col("shape.chars") <= F.length("path")) & (F.col("shape.labels") <= F.size(F.split("host", r"\."))))
         .select("page_id", "host", "path", key.alias("key"))
         .where(may_hold(words, F.col("key"), blocks))
     )

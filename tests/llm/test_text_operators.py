@@ -160,6 +160,43 @@ def test_url_rules_cover_subdomains_and_the_longest_wins(spark):
     assert got == dict(enumerate([("example.net/en/", "allow"), ("net/", "block"), none, none, none, ("example.com/de/", "block"), none, ("org/fr/", "allow")]))
 
 
+def test_chats_with_thousands_of_turns_keep_every_place(spark):
+    # Made-up turns with characters of one to four bytes; several follow one another in one role.
+    rng = random.Random(6)
+    rows = [(1, i, rng.choice(["user", "assistant"]), "".join(rng.choices("aé€🙂<|>~", k=rng.randrange(9)))) for i in range(3000)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = chat.format_chats(turns).withColumn("trained", chat.read_trained_text(F.col("formatted"), F.col("loss_spans"))).first()
+    said = [t for _, _, role, t in rows if role == "assistant"]
+    assert got["trained"] == "".join(said) and len(got["loss_spans"]) == len(said)
+    marked = [got["formatted"][s["start"] : s["start"] + s["length"]] for s in got["loss_spans"]]
+    assert [re.sub(r"<~(?=~*\|)", "<", m) for m in marked] == said
+
+
+def test_long_url_lists_equal_brute_force(spark):
+    rng = random.Random(7)
+    host = lambda: ".".join(rng.choices(["a", "b", "www", "net", "org"], k=rng.randrange(1, 5)))
+    path = lambda: "/" + "".join(rng.choices("xy/", k=rng.randrange(6)))
+    listed = {(host(), path() if rng.random() < 0.9 else ""): rng.choice(["allow", "block"]) for _ in range(900)}
+    urls = [(i, f"http://{host()}{path()}{rng.choice(['', '?q=/x', '#y'])}") for i in range(1500)] + [(9999, None)]
+    rules = spark.createDataFrame([(*k, v) for k, v in listed.items()], "host string, path string, verdict string")
+    got = {r["page_id"]: r for r in url_rules.filter_urls(spark.createDataFrame(urls, "page_id long, url string"), rules).collect()}
+    assert len(got) == len(urls) and got[9999]["rule"] is None
+    for i, url in urls[:-1]:
+        at, below = re.fullmatch(r"http://([^/?#]*)([^?#]*).*", url).groups()
+        fits = [(len(h + p), len(h), h + p, v) for (h, p), v in listed.items() if ("." + at).endswith("." + h) and below.startswith(p)]
+        assert (got[i]["rule"], got[i]["verdict"]) == (max(fits)[2:] if fits else (None, "allow"))
+
+
+def test_the_filter_of_a_long_list_drops_most_other_urls(spark):
+    keys = spark.range(50_000).select(F.concat(F.lit("host"), "id", F.lit("/")).alias("key"))
+    blocks = url_rules.blocks_for(50_000)
+    words = url_rules.bloom_filter(keys, blocks).scalar()
+    assert keys.where(~url_rules.may_hold(words, F.col("key"), blocks)).count() == 0
+    others = spark.range(50_000).select(F.concat(F.lit("other"), "id", F.lit("/")).alias("key"))
+    assert others.where(url_rules.may_hold(words, F.col("key"), blocks)).count() < 1000
+    assert url_rules.blocks_for(10**9) == url_rules.MAX_BLOCKS and url_rules.blocks_for(0) == 1
+
+
 def test_fingerprints_within_the_radius_are_all_found(spark, documents):
     prints = {r["doc_id"]: r["fingerprint"] for r in simhash.fingerprints(documents.select("doc_id", "text")).collect()}
     assert prints[5] == prints[6] and prints[0] == prints[1] == 0
