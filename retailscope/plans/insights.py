@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.functions.expressions import timestamp_literal
-from retailscope.operators import baskets, presence, returns, rhythm, survival, towns
+from retailscope.operators import affinity, baskets, consumers, dashboard, presence, returns, rhythm, survival, towns
 from retailscope.plans.catalog import model
 from retailscope.plans.features import CustomerModel
 from retailscope.plans.saved_segments import moves, read_segments, save_segments
@@ -72,3 +72,17 @@ def active_buyers(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...]
 def town_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality names that may be one town in two spellings, for a reader to judge."""
     return towns.name_variants(model(spark, tables_dir, stage=False).clean_customers)
+
+
+def sales_dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, buyers and churned buyers for every filter that a dashboard on year, tier, season and category offers."""
+    m = model(spark, tables_dir)
+    lines = affinity.lines_with_products(consumers.consumer_transactions(m.purchases, m.business_ids), m.seasons)
+    judged = m.tiered.select("CustomerID", "customer_rank").join(m.recency.select("CustomerID", "churned"), "CustomerID")
+    return dashboard.sales_cube(lines, judged)
+
+
+def discount_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether consumers won with a discount return within a year and spend as much as the others."""
+    m = model(spark, tables_dir, stage=False)
+    return dashboard.discount_loyalty(consumers.consumer_transactions(m.purchases, m.business_ids))

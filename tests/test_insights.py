@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
-from retailscope.operators import baskets, presence, returns, survival, towns
+from retailscope.operators import baskets, dashboard, presence, returns, survival, towns
 from retailscope.operators.consumers import PURCHASES_ONLY_SQL
 from retailscope.plans import insights
 from retailscope.plans.catalog import segment_model
@@ -22,8 +22,13 @@ from retailscope.sources import storage
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(insights.return_matching, returns.RETURN_MATCHING_SQL), (insights.consumer_survival, survival.CONSUMER_SURVIVAL_SQL)],
-    ids=["return_matching", "consumer_survival"],
+    [
+        (insights.return_matching, returns.RETURN_MATCHING_SQL),
+        (insights.consumer_survival, survival.CONSUMER_SURVIVAL_SQL),
+        (insights.sales_dashboard_cube, dashboard.SALES_CUBE_SQL),
+        (insights.discount_loyalty, dashboard.DISCOUNT_LOYALTY_SQL),
+    ],
+    ids=["return_matching", "consumer_survival", "sales_dashboard_cube", "discount_loyalty"],
 )
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_matches_sql(spark, request, job, sql, folder):
