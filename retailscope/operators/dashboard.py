@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.expressions import money
@@ -13,11 +13,28 @@ from retailscope.sources import storage
 DIMENSIONS = ["year", "customer_rank", "Season", "ProductCategory"]
 
 
-def _with_totals(rows: DataFrame) -> DataFrame:
-    """Every row once for each combination of its own values and 'all'."""
+def _totals_of(cells: DataFrame) -> DataFrame:
+    """For each cell, the numbers of the cube rows that take it in: ``total`` and ``totals``, beside its dimensions.
+
+    ``cells`` has each occurring combination of the dimensions once: a few hundred rows.
+    """
+    values = [F.col(name) for name in DIMENSIONS]
+    rows = cells.select(F.struct(*values).alias("cell"), *values)
     for name in DIMENSIONS:
         rows = rows.withColumn(name, F.explode(F.array(F.col(name), F.lit("all"))))
-    return rows
+    return rows.withColumn("total", F.dense_rank().over(Window.orderBy(*DIMENSIONS)))
+
+
+def _distinct_in_totals(sales: DataFrame, cells: DataFrame, key: str, *counts: Column) -> DataFrame:
+    """``counts`` over the distinct values of ``key`` in each cube row.
+
+    The distinct cells of a value are brought together before they are spread over
+    the totals, so that only the cells are shuffled and never their totals.
+    """
+    found = sales.join(F.broadcast(cells), DIMENSIONS).select(key, "churned", "totals").distinct().repartition(key)
+    return found.select(key, "churned", F.explode("totals").alias("total")).groupBy(key, "total").agg(
+        F.max("churned").alias("churned")
+    ).groupBy("total").agg(*counts)
 
 
 def sales_cube(lines: DataFrame, consumers: DataFrame) -> DataFrame:
@@ -36,18 +53,22 @@ def sales_cube(lines: DataFrame, consumers: DataFrame) -> DataFrame:
         F.coalesce("ProductCategory", F.lit("missing")).alias("ProductCategory"),
     ).agg(F.count("*").alias("lines"), F.sum("Quantity").alias("units"), F.sum(money("ProductPrice")).alias("revenue"))
     sales = storage.stage_table(sales.join(consumers, "CustomerID"), "sales-by-basket")
-    sums = lambda rows: rows.groupBy(DIMENSIONS).agg(*[F.sum(c).alias(c) for c in ("lines", "units", "revenue")])
-    buyers = _with_totals(sales.select(*DIMENSIONS, "CustomerID", "churned").distinct()).distinct()
-    baskets = _with_totals(sales.select(*DIMENSIONS, "TransactionID").distinct()).distinct()
+    sums = [F.sum(c).alias(c) for c in ("lines", "units", "revenue")]
+    cells = storage.stage_table(sales.groupBy(DIMENSIONS).agg(*sums), "sales-by-cell")
+    totals = storage.stage_table(_totals_of(cells), "sales-totals")
+    inside = totals.groupBy("cell").agg(F.collect_set("total").alias("totals")).select("cell.*", "totals")
+    figures = totals.select("total", *DIMENSIONS, "cell").join(
+        cells.select(F.struct(*DIMENSIONS).alias("cell"), "lines", "units", "revenue"), "cell"
+    )
+    buyers = _distinct_in_totals(
+        sales, inside, "CustomerID", F.count("*").alias("buyers"), F.count_if(F.col("churned") == "churned").alias("churned_buyers")
+    )
+    baskets = _distinct_in_totals(sales.withColumn("churned", F.lit("")), inside, "TransactionID", F.count("*").alias("baskets"))
     return (
-        sums(_with_totals(sums(sales)))
-        .join(
-            buyers.groupBy(DIMENSIONS).agg(
-                F.count("*").alias("buyers"), F.count_if(F.col("churned") == "churned").alias("churned_buyers")
-            ),
-            DIMENSIONS,
-        )
-        .join(baskets.groupBy(DIMENSIONS).agg(F.count("*").alias("baskets")), DIMENSIONS)
+        figures.groupBy("total", *DIMENSIONS)
+        .agg(*sums)
+        .join(buyers, "total")
+        .join(baskets, "total")
         .select(*DIMENSIONS, "lines", "units", F.col("revenue").cast("double").alias("revenue"), "buyers", "baskets", "churned_buyers")
     )
 

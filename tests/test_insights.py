@@ -176,3 +176,28 @@ def test_town_name_variants_equal_brute_force(spark):
             expected.add((first, second, counts[first], counts[second], edits))
     found = [tuple(r) for r in towns.name_variants(customers).collect()]
     assert set(found) == expected and len(found) == len(expected) and len(expected) > 20
+
+
+def test_cube_counts_a_shared_basket_once_and_shuffles_no_totals(spark):
+    day = dt.datetime(2015, 5, 1)
+    rows = [
+        (1, 7, day, 2, 1.5, "summer", "women"),
+        (1, 7, day, 1, 2.5, "winter", "women"),
+        (2, 7, day, 1, 4.0, "summer", "kids"),
+        (2, 8, day.replace(year=2016), 3, 8.0, None, None),
+    ]
+    lines = spark.createDataFrame(
+        rows,
+        "CustomerID long, TransactionID long, TransactionDate timestamp_ntz, Quantity long, ProductPrice double, "
+        "Season string, ProductCategory string",
+    )
+    judged = spark.createDataFrame([(1, "top10", "churned"), (2, "top60", "no_churn")], "CustomerID long, customer_rank string, churned string")
+    cube = dashboard.sales_cube(lines, judged)
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in cube.collect()}
+    assert got["all", "all", "all", "all"] == (4, 7, 16.0, 2, 2, 1)
+    assert got["2015", "all", "all", "all"] == (3, 4, 8.0, 2, 1, 1)
+    assert got["all", "all", "summer", "all"] == (2, 3, 5.5, 2, 1, 1)
+    assert got["all", "top60", "missing", "all"] == (1, 3, 8.0, 1, 1, 0)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert len(keyed) == 2 and plan.index("Generate explode(totals") < plan.index("RepartitionByExpression")
