@@ -13,6 +13,7 @@ import tempfile
 import pytest
 
 from conftest import assert_same_rows, duck
+from retailscope.operators import affinity
 from retailscope.plans import catalog, features
 from retailscope.operators import rhythm
 from retailscope.sources import schemas
@@ -82,3 +83,17 @@ def test_per_line_gaps_exact_under_skew(spark, skewed_tables):
     from retailscope.operators.rhythm import PURCHASE_GAPS_SQL
 
     assert_same_rows(got, duck(folder).execute(PURCHASE_GAPS_SQL).df())
+
+
+def test_large_catalogue_is_joined_without_sorting_the_lines(spark):
+    lines = spark.createDataFrame([(c, p, 1 + c % 2) for c in range(50) for p in (0, c)], "CustomerID long, ProductID long, quantity long")
+    catalogue = spark.createDataFrame(
+        [(p, "summer" if p else "unknown", "kids", "1", None if p % 2 else "0", "S10") for p in range(40)],
+        "ProductID long, Season string, ProductCategory string, Brand_premium string, Brand_internal string, Collection string",
+    )
+    large = affinity.favourite_profile(lines, catalogue, max_broadcast_rows=0)
+    assert sorted(map(tuple, large.collect()), key=str) == sorted(map(tuple, affinity.favourite_profile(lines, catalogue).collect()), key=str)
+    best = {r["CustomerID"]: (r["most_purchased_season"], r["count_idxmax"]) for r in large.collect()}
+    assert len(best) == 50 and best[0] == ("unknown", 2) and best[2] == ("summer", 1) and best[45] == ("unknown", 2)
+    joined = affinity.product_mix(lines, catalogue, max_broadcast_rows=0)
+    assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
