@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailscope.config import Params
+from retailscope.operators import segmentation as seg
 from retailscope.operators.segmentation import NUMERIC_FEATURES, SEGMENT_COLUMNS
 from retailscope.plans.catalog import model
 from retailscope.plans.segments import SegmentModel, segment_profiles
@@ -235,3 +236,14 @@ def test_top_season_ties_go_to_the_smallest_text(spark):
     prof = segment_profiles(segments).first()
     assert prof.top_season == "basics"
     assert prof.customers == 4
+
+
+def test_k_sweep_leaves_caching_to_the_solver(spark, monkeypatch):
+    """Rows that come cached are unpacked again in every round."""
+    rows = [(i, "top10", float(i), float(i % 7), float(i % 3)) for i in range(60)]
+    prepared = spark.createDataFrame(rows, "CustomerID long, customer_rank string, _revenue double, _f0 double, _f1 double")
+    space = seg.FeatureSpace(("a", "b"), (), {})
+    cached, fit = [], seg.KMeans.fit
+    monkeypatch.setattr(seg.KMeans, "fit", lambda self, rows: (cached.append(rows.is_cached), fit(self, rows))[1])
+    costs = [r["within_cluster_cost"] for r in seg.k_sweep(prepared, space, range(1, 4)).orderBy("k").collect()]
+    assert cached == [False, False] and costs == sorted(costs, reverse=True)
