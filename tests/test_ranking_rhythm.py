@@ -204,3 +204,10 @@ def test_backtest_after_the_last_sale_equals_current_labels(spark, sf0001):
     merged = late.merge(now, on="CustomerID", suffixes=("_late", "_now"))
     assert len(merged) == len(now) == len(late)
     assert (merged.churned_late == merged.churned_now).all()
+
+
+def test_only_repeated_times_add_a_zero_gap(spark):
+    gaps = spark.createDataFrame([(1, 10, 1, None), (1, 20, 3, 10)], "CustomerID long, sec long, c long, gap_s long")
+    entries = rhythm._gap_entries(gaps.withColumn("TransactionDate", F.lit(None).cast("timestamp_ntz"))).collect()
+    assert sorted((r["sec"], r["g"], r["w"], r["is_time"]) for r in entries if r["g"] is not None) == [(20, 0, 2, 0), (20, 10, 1, 1)]
+    assert len(entries) == 3
