@@ -8,6 +8,8 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailscope.sources import storage
+
 
 def product_rules(lines: DataFrame, min_baskets: int = 5, min_share: float = 0.0001) -> DataFrame:
     """Rules antecedent -> consequent between products that one basket often holds together.
@@ -48,6 +50,8 @@ def category_sequences(lines: DataFrame, consumers: DataFrame, min_share: float
     histories = days.groupBy("CustomerID").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("day", "bought"))), lambda d: d["bought"]).alias("sequence")
     )
+    # Counting and mining read the histories several times.
+    histories = storage.stage_table(histories, "category-histories")
     miner = PrefixSpan(minSupport=(needed - 0.5) / max(1, histories.count()), maxPatternLength=2**31 - 1)
     found = miner.findFrequentSequentialPatterns(histories)
     single = F.forall("sequence", lambda step: F.size(step) == 1)
