@@ -164,7 +164,7 @@ def join_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_favourites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every consumer with its favourite profile (null when none of its products is known)."""
-    m = catalog.model(spark, tables_dir)
+    m = catalog.model(spark, tables_dir, stage=False)
     return m.consumer_ids.join(m.favourites, "CustomerID", "left")
 
 

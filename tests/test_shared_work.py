@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from retailscope.operators import baskets
+from retailscope.plans import steps
 from retailscope.sources import storage
 
 
@@ -14,6 +15,12 @@ def staged_names(monkeypatch) -> list[str]:
     return names
 
 
+def test_favourites_of_consumers_need_no_table_of_baskets(spark, sf0001, monkeypatch):
+    names = staged_names(monkeypatch)
+    assert steps.join_favourites(spark, sf0001).count() > 0
+    assert names == []
+
+
 def test_category_histories_are_built_once(spark, monkeypatch):
     names = staged_names(monkeypatch)
     day = lambda d: dt.datetime(2016, 3, d)
