@@ -87,3 +87,25 @@ def test_history_reads_only_the_buckets_asked_for(spark):
     assert scans and all("PartitionFilters: [" in line and "IN (3,5)" in line for line in scans)
     assert {r[0] for r in some.select(BUCKET).distinct().collect()} == {3, 5}
     assert history.write(rows.filter("false"), 5).count() == 0
+
+
+def test_lines_meet_only_the_keys_that_came_on_several_loads(spark, monkeypatch):
+    met, stage = [], storage.stage_table
+
+    def counted(df, name, created=None):
+        staged = stage(df, name, created)
+        met.append((name, staged.count()))
+        return staged
+
+    monkeypatch.setattr(storage, "stage_table", counted)
+    sale = lambda basket, load: (basket, dt.datetime(2016, 3, 1), 1, 5, 1, 10.0, 0.0, 0, dt.datetime(2016, 3, load))
+    columns = ", ".join(f"{n} {t}" for n, t in tables_schema())
+    landing, out = storage.work_dir(spark, "test-landing"), storage.work_dir(spark, "test-keys")
+    # Basket 1 comes again within a batch, basket 2 in a later one, basket 3 twice on one load.
+    for rows in ([sale(1, 2), sale(1, 3), sale(2, 2), sale(3, 2), sale(3, 2)], [sale(2, 4), sale(4, 4)]):
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(landing)
+        run_over(spark, first_deliveries.start_first_deliveries, landing, out)
+    kept, late = first_deliveries.read_first_deliveries(spark, out), first_deliveries.read_redelivered_lines(spark, out)
+    assert sorted(r["TransactionID"] for r in kept.collect()) == [1, 2, 3, 3, 4]
+    assert sorted((r["TransactionID"], r["LoadedAt"].day) for r in late.collect()) == [(1, 3), (2, 4)]
+    assert met == [("repeated-keys", 1), ("repeated-keys", 2)]
