@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from retailscope.functions.expressions import money, money_sum
 from retailscope.operators import baskets
 from retailscope.plans import steps
 from retailscope.sources import storage
@@ -29,3 +32,12 @@ def test_category_histories_are_built_once(spark, monkeypatch):
     found = baskets.category_sequences(lines, lines.select("CustomerID").distinct(), 0.5)
     assert {(*r["sequence"], r["consumers"]) for r in found.collect()} == {("kids", 2), ("women", 2), ("kids", "women", 2)}
     assert names == ["category-histories"]
+
+
+def test_money_sums_are_exact_for_every_amount(spark):
+    # Made-up amounts: common prices, long fractions, very large ones, negative ones and none.
+    groups = [[0.1, 0.2, 36.66], [1e-10, 0.00005, 1 / 3, 19.99], [123456789012.34, 1e20, 0.01], [-5.5, 999999.9999, 1e6], [None], [None, 2.5], [-0.0]]
+    rows = spark.createDataFrame([(i, v) for i, g in enumerate(groups) for v in g], "g int, v double")
+    both = rows.groupBy("g").agg(money_sum("v").alias("a"), F.sum(money("v")).alias("b"))
+    assert both.schema["a"].dataType == both.schema["b"].dataType
+    assert both.count() == len(groups) and both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
