@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from retailscope.functions.expressions import timestamp_literal
 from retailscope.operators import affinity, baskets, consumers, dashboard, presence, returns, rhythm, survival, towns
 from retailscope.plans.catalog import model
-from retailscope.plans.features import CustomerModel
 from retailscope.plans.saved_segments import moves, read_segments, save_segments
 from retailscope.plans.segments import SegmentModel
 from retailscope.sources import storage
@@ -53,8 +52,7 @@ def segment_moves(spark: SparkSession, tables_dir: str, days: int = 180) -> Data
     now = rhythm.as_of_date(today.consumer_rows).first()["as_of_date"]
     if now is None:
         raise ValueError("there are no consumers to place")
-    earlier = today.raw_lines.filter(F.col("TransactionDate") <= timestamp_literal(now - dt.timedelta(days=days)))
-    fitted = SegmentModel(CustomerModel(earlier, today.raw_products, today.raw_customers).features)
+    fitted = SegmentModel(today.until(timestamp_literal(now - dt.timedelta(days=days))).features)
     path = storage.work_dir(spark, "saved-segments")
     save_segments(fitted, path)
     return moves(read_segments(spark, path).place(today.features), fitted.segments)

@@ -6,9 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retailscope.functions.expressions import money, money_sum
+from conftest import assert_same_rows
+from retailscope.functions.expressions import money, money_sum, timestamp_literal
 from retailscope.operators import baskets
 from retailscope.plans import steps
+from retailscope.plans.catalog import model
+from retailscope.plans.features import CustomerModel
 from retailscope.sources import storage
 
 
@@ -18,6 +21,16 @@ def staged_names(monkeypatch) -> list[str]:
     return names
 
 
+def test_an_earlier_model_shares_the_table_of_baskets(spark, sf0001):
+    cutoff = timestamp_literal(dt.datetime(2015, 6, 30))
+    today = model(spark, sf0001)
+    earlier = today.until(cutoff)
+    assert set(earlier.partials.inputFiles()) <= set(today.partials.inputFiles())
+    lines = today.raw_lines.filter(F.col("TransactionDate") <= cutoff)
+    alone = CustomerModel(lines, today.raw_products, today.raw_customers)
+    assert_same_rows(earlier.features.toPandas(), alone.features.toPandas())
+
+
 def test_favourites_of_consumers_need_no_table_of_baskets(spark, sf0001, monkeypatch):
     names = staged_names(monkeypatch)
     assert steps.join_favourites(spark, sf0001).count() > 0
