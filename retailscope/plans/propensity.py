@@ -82,17 +82,14 @@ def churn_propensity(
 ) -> PropensityResult:
     """Fits and saves the model; every training gets a folder of its own under ``out_dir``."""
     out_dir = storage.join(out_dir, uuid.uuid4().hex)
-    full = CustomerModel(*_raw(spark, tables_dir), params=params)
+    full = CustomerModel(*_raw(spark, tables_dir), params=params, distinct_gap_median=False)
     as_of = full.as_of.first()["as_of_date"]
     if as_of is None:
         raise ValueError("no consumer purchase: the cutoff cannot be placed")
     cutoff = timestamp_literal(as_of) - F.expr(f"INTERVAL {int(horizon_days)} DAYS")
 
-    lines, products, customers = _raw(spark, tables_dir)
-    past = CustomerModel(
-        lines.filter(F.col("TransactionDate") <= cutoff), products, customers, params
-    )
-    later = consumers.consumer_transactions(full.purchases, full.business_ids).filter(
+    past = full.until(cutoff)
+    later = consumers.consumer_transactions(full.partials, full.business_ids).filter(
         F.col("TransactionDate") > cutoff
     )
     active_after = later.select("CustomerID").distinct().withColumn("_active", F.lit(1))
