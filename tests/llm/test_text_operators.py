@@ -93,6 +93,25 @@ def test_repeats_are_removed_whatever_the_doc_ids(spark):
     assert kept == ["A" * 9, "B" * 9, "C" * 9, "D" * 30, "E" * 9]
 
 
+def test_tables_written_on_the_way_hold_few_slices_and_no_texts(spark, tmp_path, monkeypatch):
+    shared = prose(13, 200)
+    # Ids are missing or repeated; only two of the rows share a part.
+    rows = [(None, "A" + shared), (7, shared + "B")] + [(7, prose(i, 200)) for i in range(100, 140)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    written, stage = {}, suffix_dedup.storage.stage_table
+
+    def watched(df, name):
+        written[name] = stage(df, name)
+        return written[name]
+
+    monkeypatch.setattr(suffix_dedup.storage, "stage_table", watched)
+    found = suffix_dedup.without_repeats(spark, str(tmp_path)).collect()
+    assert sorted(r["n_bytes"] - r["n_removed"] for r in found if r["n_removed"]) == [1, 1]
+    assert len(found) == len(rows)
+    assert not any("text" in df.columns for df in written.values())
+    assert written["slice-contents"].count() < written["text-slices"].count() / 4
+
+
 def test_quality_measures_and_ablation(documents):
     judged = quality.ledger(documents)
     for row in judged.collect():
