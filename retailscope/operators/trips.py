@@ -24,23 +24,34 @@ def basket_days(purchases: DataFrame) -> DataFrame:
 def shopping_trips(baskets: DataFrame, pause_days: int = 7) -> DataFrame:
     """One row per trip; ``pause_days`` (at least 1) or more between two purchases start a new one.
 
-    ``baskets`` comes from ``basket_days``. Only a customer's days are put in order,
-    so even the busiest customer sorts no more rows than the calendar has days.
+    ``baskets`` comes from ``basket_days``. All steps group or order the rows of one
+    customer, so baskets that already lie together by customer are not moved again.
     """
     if pause_days < 1:
         raise ValueError("pauses are measured between days, so they last one day at least")
-    days = baskets.groupBy("CustomerID", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    sums = [F.max("last").alias("last"), *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")]]
+    # A basket of several days counts once in each trip: on its first day there.
+    basket = Window.partitionBy("CustomerID", "TransactionID").orderBy("day")
+    before = F.col("before")
+    days = (
+        baskets.filter("CustomerID is not null and day is not null")
+        .withColumn("before", F.lag("day").over(basket))
+        .groupBy("CustomerID", "day")
+        .agg(
+            F.min("first").alias("first"),
+            F.count_if(before.isNull()).alias("new"),
+            F.collect_list(F.when(before < F.col("day"), before)).alias("before"),
+            *sums,
+        )
+    )
     in_order = Window.partitionBy("CustomerID").orderBy("day")
     pause = F.timestamp_diff("MICROSECOND", F.lag("last").over(in_order), F.col("first"))
     starts = F.when(F.coalesce(pause >= pause_days * SECONDS_PER_DAY * 1_000_000, F.lit(True)), F.col("first"))
-    placed = days.withColumn("starts", starts).select(
-        "CustomerID", "day", F.last("starts", True).over(in_order).alias("trip_start")
-    )
-    sums = [F.max("last").alias("last"), *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")]]
-    trips = baskets.join(placed, ["CustomerID", "day"]).groupBy("CustomerID", "trip_start", "TransactionID").agg(*sums)
+    placed = days.withColumn("starts", starts).withColumn("trip_start", F.last("starts", True).over(in_order))
+    from_earlier_trips = F.size(F.filter("before", lambda day: day < F.to_date("trip_start")))
     return (
-        trips.groupBy("CustomerID", "trip_start")
-        .agg(F.count(F.lit(1)).alias("baskets"), *sums)
+        placed.groupBy("CustomerID", "trip_start")
+        .agg(F.sum(F.col("new") + from_earlier_trips).alias("baskets"), *sums)
         .select("CustomerID", "trip_start", F.col("last").alias("trip_end"), "baskets", "lines", "units", F.col("revenue").cast("double"))
     )
 

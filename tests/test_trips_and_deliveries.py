@@ -40,6 +40,19 @@ def test_a_late_line_joins_two_trips(spark):
     assert ends[1] == [(at(1), at(15), 4, 5), (at(22, 1), at(22, 1), 1, 1)]
 
 
+def test_trips_move_baskets_once_and_count_each_in_every_trip(spark):
+    at = lambda day: dt.datetime(2016, 3, day)
+    sale = lambda basket, when: (basket, when, 1, 5, 1, 10.0, 0.0, 0, at(31))
+    columns = ", ".join(f"{n} {t}" for n, t in tables_schema())
+    # Basket 1 lies in both trips, on two days of the first; its rows come from two loads.
+    loads = [[sale(1, at(1)), sale(1, at(3)), sale(2, at(3))], [sale(1, at(3)), sale(1, at(20)), sale(3, at(20))]]
+    first, second = (trips.basket_days(spark.createDataFrame(rows, columns)) for rows in loads)
+    stored = storage.stage_table(first.unionByName(second), "test-baskets")
+    found = trips.shopping_trips(stored.repartition(4, "CustomerID"))
+    assert [(r["trip_start"], r["baskets"], r["lines"]) for r in found.orderBy("trip_start").collect()] == [(at(1), 2, 4), (at(20), 2, 2)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def tables_schema():
     from retailscope.sources import schemas
 
