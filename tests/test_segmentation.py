@@ -247,3 +247,18 @@ def test_k_sweep_leaves_caching_to_the_solver(spark, monkeypatch):
     monkeypatch.setattr(seg.KMeans, "fit", lambda self, rows: (cached.append(rows.is_cached), fit(self, rows))[1])
     costs = [r["within_cluster_cost"] for r in seg.k_sweep(prepared, space, range(1, 4)).orderBy("k").collect()]
     assert cached == [False, False] and costs == sorted(costs, reverse=True)
+
+
+def test_segments_keep_their_rows_in_place(spark):
+    """Labels are attached where the rows lie, not joined back by CustomerID."""
+    rows = [row(i, "top10", float(i % 9)) for i in range(40)]
+    segments = SegmentModel(spark.createDataFrame(rows, SCHEMA)).segments
+    text = segments._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in text and "Exchange" not in text
+    assert segments.count() == 40
+
+
+def test_group_means_follow_the_nearest_centre(spark):
+    """Ties go to the lower centre; a centre without rows has no mean."""
+    rows = spark.createDataFrame([(0.0, 0.0), (2.0, 0.0), (1.0, 0.0), (5.0, 1.0)], "_f0 double, _f1 double").repartition(3)
+    assert seg._group_means(rows, ["_f0", "_f1"], [[0.0, 0.0], [2.0, 0.0], [99.0, 0.0]]) == {0: [0.5, 0.0], 1: [3.5, 0.5]}
