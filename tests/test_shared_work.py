@@ -54,3 +54,16 @@ def test_money_sums_are_exact_for_every_amount(spark):
     both = rows.groupBy("g").agg(money_sum("v").alias("a"), F.sum(money("v")).alias("b"))
     assert both.schema["a"].dataType == both.schema["b"].dataType
     assert both.count() == len(groups) and both.filter(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_yearly_means_are_built_once(spark, monkeypatch):
+    """Their readers share one table. Buyers without a mean amount who buy much are no consumers."""
+    names = staged_names(monkeypatch)
+    bought = dt.datetime(2016, 3, 1)
+    rows = [(1, bought, 1, 1, 5, 0), (2, bought, 2, 1, 900, 9000), (3, bought, 3, 1, 900, None)]
+    partials = spark.createDataFrame(rows, "CustomerID long, TransactionDate timestamp_ntz, TransactionID long, lines long, quantity long, price int")
+    partials = partials.withColumns({"price": money("price"), "discount": money(F.lit(0)), "discounted_lines": F.lit(0).cast("long")})
+    m = CustomerModel(given_partials=partials)
+    assert [r["CustomerID"] for r in m.consumer_times.collect()] == [1]
+    assert [r["CustomerID"] for r in m.consumer_rows.collect()] == [1]
+    assert names.count("yearly-means") == 1
