@@ -93,6 +93,8 @@ def test_churn_status_stream_ends_equal_to_batch(spark, sf0001):
     )
     q.awaitTermination()
     assert storage.list_dirs(spark, storage.join(out, "partials", "merged"))
+    # The label needs no gap medians, spend or counts of baskets.
+    assert not {"median_gap_s", "total_price", "unique_transactions"} & set(spark.read.parquet(storage.join(out, "consumers")).columns)
     got = stream.read_churn_status(spark, out).toPandas()
     want = model(spark, sf0001).rhythm_rows.select(
         "CustomerID", "churned", "avg_days_between", "since_last"
